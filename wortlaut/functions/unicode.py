@@ -5,8 +5,6 @@ pandas UDF.  Text made only of Latin-1 characters is always in composed form
 (NFC); such rows reach the UDF as nulls, so only the other texts cross to Python.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

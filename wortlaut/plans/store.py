@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, MinHashLSH
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,9 +56,9 @@ def replace_text_patterns(news: DataFrame) -> DataFrame:
             .transform(lambda df: prepare.replace_patterns(df, prepare.WHITESPACE_CLEANUP)))
 
 
-def prepared_with_site(news: DataFrame) -> DataFrame:
-    """Prepared articles keeping ``news_site`` for per-site reports."""
-    return (news.select(_oid().alias("_id"), "crawl_time", "long_url", "news_site",
+def prepared_with_site(news: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Prepared articles keeping ``news_site`` (and ``extra`` columns) for per-site reports."""
+    return (news.select(_oid().alias("_id"), "crawl_time", "long_url", "news_site", *extra,
                         "title", "intro", "text")
             .transform(prepare.prepare_articles))
 
@@ -180,23 +179,31 @@ def word_shingles(texts: DataFrame, id_col: str, size: int = 5) -> DataFrame:
     return with_words.select(id_col, F.array_distinct(shingles).alias("shingles"))
 
 
-def near_duplicate_articles(news: DataFrame, threshold: float = 0.8, tables: int = 8) -> DataFrame:
+def near_duplicate_articles(news: DataFrame, threshold: float = 0.8, bands: int = 10,
+                            rows_per_band: int = 2) -> DataFrame:
     """``id_a, id_b, jaccard`` for bodies whose 5-word shingle sets overlap at least ``threshold``.
 
-    Candidates come from MinHash locality-sensitive hashing (``tables`` hash
-    tables; a pair at the threshold is missed with probability
-    (1 - 0.8) ** tables); every candidate is then scored exactly on its shingle
-    sets, so no returned pair is below the threshold.
+    Candidates come from MinHash banding: ``bands * rows_per_band`` min-hashes
+    per body, grouped into bands; bodies sharing any band hash are candidates.
+    A pair at jaccard 0.8 is missed with probability (1 - 0.8 ** 2) ** 10, about
+    4e-5.  Every candidate is scored exactly on its shingle sets, so no pair
+    below the threshold is returned.
     """
     bodies = news.where(F.col("text").isNotNull()).select(_oid().alias("_id"), "text")
     shingled = word_shingles(bodies, "_id")
-    features = HashingTF(inputCol="shingles", outputCol="features", numFeatures=1 << 30,
-                         binary=True).transform(shingled)
-    lsh = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=tables, seed=17)
-    model = lsh.fit(features)
-    candidates = (model.approxSimilarityJoin(features, features, 1.0 - threshold + 0.05, "d")
-                  .select(F.col("datasetA._id").alias("id_a"), F.col("datasetB._id").alias("id_b"))
-                  .where(F.col("id_a") < F.col("id_b")).distinct())
+    hashes = F.transform("shingles", lambda s: F.xxhash64(s))
+    minima = [F.array_min(F.transform(hashes, lambda x, i=i: F.xxhash64(x, F.lit(i))))
+              for i in range(bands * rows_per_band)]
+    band_keys = F.array(*[
+        F.struct(F.lit(b).alias("band"),
+                 F.xxhash64(*minima[b * rows_per_band:(b + 1) * rows_per_band]).alias("key"))
+        for b in range(bands)])
+    banded = shingled.select("_id", F.explode(band_keys).alias("k")).select(
+        "_id", F.col("k.band").alias("band"), F.col("k.key").alias("key"))
+    a = banded.select(F.col("_id").alias("id_a"), "band", "key")
+    b = banded.select(F.col("_id").alias("id_b"), "band", "key")
+    candidates = (a.join(b, ["band", "key"]).where(F.col("id_a") < F.col("id_b"))
+                  .select("id_a", "id_b").distinct())
     sa = shingled.select(F.col("_id").alias("id_a"), F.col("shingles").alias("sa"))
     sb = shingled.select(F.col("_id").alias("id_b"), F.col("shingles").alias("sb"))
     scored = candidates.join(sa, "id_a").join(sb, "id_b").select(
