@@ -207,15 +207,16 @@ def tokens(piece_table: DataFrame) -> DataFrame:
 def normalized_tokens(piece_table: DataFrame) -> DataFrame:
     """Pieces whose normalized form is not empty, numbered from 0 in text order.
 
-    Output: ``doc_hash, doc_check, token_idx, begin, end, normalized, sentence_idx``.
-    The span is the piece's own span, so it covers every kept character.
+    Output: ``doc_hash, doc_check, token_idx, piece_idx, begin, end, normalized,
+    sentence_idx``.  The span is the piece's own span, so it covers every kept
+    character.
     """
     kept = piece_table.where(F.col("normalized") != "")
     order = Window.partitionBy(*DOC_KEY).orderBy("piece_idx")
     return kept.select(
         *DOC_KEY,
         (F.row_number().over(order) - 1).cast("int").alias("token_idx"),
-        "begin", "end", "normalized", "sentence_idx",
+        "piece_idx", "begin", "end", "normalized", "sentence_idx",
     )
 
 

@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from wortlaut.functions.text import normalize_pattern
 from wortlaut.operators.joins import join_small
 from wortlaut.operators.lemmas import treebank_word_rows
-from wortlaut.session import ensure_checkpoint_dir
+from wortlaut.session import materialize
 
 # Upper bound on the number of distinct tags a model may hold; tag lists are
 # collected to build the scoring expression, so they must stay small.
@@ -54,14 +54,23 @@ def _shape(word: Column) -> Column:
     return F.regexp_replace(s, "(.)\\1{2,}", "$1$1")
 
 
-def with_features(df: DataFrame, sentence_keys: list[str], order_col: str,
-                  word_col: str) -> DataFrame:
-    """Add ``fkeys``: the feature keys of each word in its sentence context."""
-    win = Window.partitionBy(*sentence_keys).orderBy(order_col)
+def with_features(df: DataFrame, partition_keys: list[str], order_col: str,
+                  word_col: str, sentence_col: str | None = None) -> DataFrame:
+    """Add ``fkeys``: the feature keys of each word in its sentence context.
+
+    Neighbours come from a window over ``partition_keys`` ordered by
+    ``order_col``; with ``sentence_col`` a neighbour only counts inside the same
+    sentence, which lets article tokens reuse the per-text window ordering.
+    """
+    win = Window.partitionBy(*partition_keys).orderBy(order_col)
     word = F.col(word_col)
     low = F.lower(word)
     prev = F.lag(low).over(win)
     nxt = F.lead(low).over(win)
+    if sentence_col is not None:
+        sentence = F.col(sentence_col)
+        prev = F.when(F.lag(sentence).over(win) == sentence, prev)
+        nxt = F.when(F.lead(sentence).over(win) == sentence, nxt)
     start = F.when(prev.isNull(), F.lit("^")).otherwise(F.lit(""))
     return df.withColumn("fkeys", F.array(
         F.lit("b"),
@@ -80,16 +89,16 @@ def score(featured: DataFrame, keys: list[str], weights: DataFrame, tags: list[s
           carry: list[str] = ()) -> DataFrame:
     """Tag each row of ``featured`` (``keys`` + ``fkeys``); returns ``keys + carry + [tag]``.
 
-    ``carry`` columns ride along through the per-token aggregation, which keeps
-    the input's partitioning and avoids joining the tags back.  Rows without
-    any known feature get ``default_tag``.
+    ``carry`` columns (functionally dependent on ``keys``) ride along as extra
+    grouping keys, which keeps the aggregation hash-based and the input's
+    partitioning, and avoids joining the tags back.  Rows without any known
+    feature get ``default_tag``.
     """
     exploded = featured.select(*keys, *carry, F.explode("fkeys").alias("fkey"))
     vectors = weights.select("fkey", "vec")
     joined = join_small(exploded, vectors, "fkey", "left", small_rows=weight_rows)
     sums = [F.coalesce(F.sum(F.col("vec")[i]), F.lit(0.0)).alias(f"s{i}") for i in range(len(tags))]
-    kept = [F.first(c).alias(c) for c in carry]
-    agg = joined.groupBy(*keys).agg(*kept, *sums, F.count("vec").alias("known"))
+    agg = joined.groupBy(*keys, *carry).agg(*sums, F.count("vec").alias("known"))
     scores = F.array(*[F.col(f"s{i}") for i in range(len(tags))])
     best = F.array_position(scores, F.array_max(scores)).cast("int")
     tag = F.element_at(F.array(*[F.lit(t) for t in tags]), best)
@@ -179,51 +188,42 @@ def train_pos_weights(treebank: DataFrame, epochs: int = 5, shards: int | None =
         (F.pmod(F.xxhash64("sent_id"), F.lit(shards))).cast("int").alias("shard"),
         "sent_id", "tok_i", tag_index.cast("int").alias("gold"), "fkeys",
     )
-    if checkpoint:
-        ensure_checkpoint_dir(treebank.sparkSession)
-        train = train.checkpoint()
-    else:
-        train = train.cache()
+    train = materialize(train, "tagger-train") if checkpoint else train.cache()
     shard_features = train.select(F.col("shard").alias("w_shard"),
                                   F.explode("fkeys").alias("fkey")).distinct()
 
     spark = treebank.sparkSession
     vec_type = T.ArrayType(T.DoubleType())
-    weights = spark.createDataFrame([], T.StructType([
-        T.StructField("fkey", T.StringType()), T.StructField("vec", vec_type)]))
-    total = weights
+    # One row per feature: current weights ``vec`` and their running sum ``tot``
+    # over epochs, whose mean is the averaged perceptron.
+    state = spark.createDataFrame([], T.StructType([
+        T.StructField("fkey", T.StringType()), T.StructField("vec", vec_type),
+        T.StructField("tot", vec_type)]))
     delta_schema = T.StructType([T.StructField("fkey", T.StringType()),
                                  T.StructField("delta", vec_type)])
-
     run_shard = _online_pass_for(n_tags)
 
     for _ in range(epochs):
-        shard_weights = shard_features.join(weights, "fkey").select("w_shard", "fkey", "vec")
+        shard_weights = shard_features.join(state.select("fkey", "vec"), "fkey").select(
+            "w_shard", "fkey", "vec")
         deltas = (train.groupBy("shard")
                   .cogroup(shard_weights.groupBy("w_shard"))
                   .applyInPandas(run_shard, delta_schema))
         mixed = deltas.groupBy("fkey").agg(
             *[(F.sum(F.col("delta")[i]) / F.lit(float(shards))).alias(f"d{i}") for i in range(n_tags)])
         mixed = mixed.select("fkey", F.array(*[F.col(f"d{i}") for i in range(n_tags)]).alias("delta"))
-        weights = _add_vectors(weights, mixed.withColumnRenamed("delta", "vec"))
-        total = _add_vectors(total, weights)
-        if checkpoint:
-            weights = weights.checkpoint()
-            total = total.checkpoint()
-        else:
-            weights = weights.cache()
-            total = total.cache()
-    averaged = total.select("fkey", F.transform("vec", lambda x: x / F.lit(float(epochs))).alias("vec"))
+        joined = state.join(mixed, "fkey", "full_outer")
+        vec = _plus(F.col("vec"), F.col("delta"))
+        state = joined.select("fkey", vec.alias("vec"), _plus(F.col("tot"), vec).alias("tot"))
+        state = materialize(state, "tagger-state") if checkpoint else state.cache()
+    averaged = state.select("fkey", F.transform("tot", lambda x: x / F.lit(float(epochs))).alias("vec"))
     return averaged, tags
 
 
-def _add_vectors(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Element-wise sum of two ``fkey, vec`` tables (missing rows count as zero)."""
-    joined = a.alias("a").join(b.alias("b"), "fkey", "full_outer")
-    summed = F.when(F.col("a.vec").isNull(), F.col("b.vec")).when(
-        F.col("b.vec").isNull(), F.col("a.vec")).otherwise(
-        F.zip_with(F.col("a.vec"), F.col("b.vec"), lambda x, y: x + y))
-    return joined.select("fkey", summed.alias("vec"))
+def _plus(a: Column, b: Column) -> Column:
+    """Element-wise sum of two vectors, a null vector counting as zero."""
+    return (F.when(a.isNull(), b).when(b.isNull(), a)
+            .otherwise(F.zip_with(a, b, lambda x, y: x + y)))
 
 
 def commonest_tag(words: DataFrame, tag_col: str = "upos") -> str | None:
@@ -234,12 +234,12 @@ def commonest_tag(words: DataFrame, tag_col: str = "upos") -> str | None:
     return row[0]["m"]["t"] if row and row[0]["m"] is not None else None
 
 
-def tag_tokens(normalized: DataFrame, token_keys: list[str], sentence_keys: list[str],
+def tag_tokens(normalized: DataFrame, token_keys: list[str], partition_keys: list[str],
                weights: DataFrame, tags: Iterable[str], weight_rows: int | None = None,
                default_tag: str | None = None, word_col: str = "normalized",
-               order_col: str = "token_idx") -> DataFrame:
+               order_col: str = "piece_idx", sentence_col: str | None = "sentence_idx") -> DataFrame:
     """Tag normalized article tokens; returns the input with a ``tag`` column."""
     tags = list(tags)
-    featured = with_features(normalized, sentence_keys, order_col, word_col)
+    featured = with_features(normalized, partition_keys, order_col, word_col, sentence_col)
     carry = [c for c in normalized.columns if c not in token_keys]
     return score(featured, token_keys, weights, tags, weight_rows, default_tag, carry)

@@ -138,13 +138,16 @@ SELECT day, n_tokens, n_noun, CASE WHEN n_tokens > 0 THEN n_noun / n_tokens END
 
 
 def pos_trigram_counts(tagged: DataFrame) -> DataFrame:
-    """``t1, t2, t3, n, n_articles`` over consecutive tags of each ``pos`` array."""
-    tags = F.transform("pos", lambda e: e["tag"])
-    grams = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size("pos") - 3, F.lit(-1))),
-        lambda i: F.struct(tags[i].alias("t1"), tags[i + 1].alias("t2"), tags[i + 2].alias("t3")))
-    rows = (tagged.where(F.size("pos") >= 3)
-            .select("_id", F.explode(F.filter(grams, lambda g: g["t1"].isNotNull())).alias("g"))
+    """``t1, t2, t3, n, n_articles`` over consecutive tags of each ``pos`` array.
+
+    The tag array is zipped with itself shifted by one and two, so each article
+    costs one linear pass.
+    """
+    tags = tagged.where(F.size("pos") >= 3).select(
+        "_id", F.transform("pos", lambda e: e["tag"]).alias("t"), (F.size("pos") - 2).alias("k"))
+    grams = F.arrays_zip(F.slice("t", 1, F.col("k")).alias("t1"), F.slice("t", 2, F.col("k")).alias("t2"),
+                         F.slice("t", 3, F.col("k")).alias("t3"))
+    rows = (tags.select("_id", F.explode(grams).alias("g"))
             .where(F.col("g.t1").isNotNull() & F.col("g.t2").isNotNull() & F.col("g.t3").isNotNull()))
     per_article = rows.groupBy("g.t1", "g.t2", "g.t3", "_id").agg(F.count("*").alias("c"))
     return per_article.groupBy("t1", "t2", "t3").agg(

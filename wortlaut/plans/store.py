@@ -179,6 +179,10 @@ def word_shingles(texts: DataFrame, id_col: str, size: int = 5) -> DataFrame:
     return with_words.select(id_col, F.array_distinct(shingles).alias("shingles"))
 
 
+def _seeded_hash(seed: int):
+    return lambda x: F.xxhash64(x, F.lit(seed))
+
+
 def near_duplicate_articles(news: DataFrame, threshold: float = 0.8, bands: int = 10,
                             rows_per_band: int = 2) -> DataFrame:
     """``id_a, id_b, jaccard`` for bodies whose 5-word shingle sets overlap at least ``threshold``.
@@ -191,14 +195,13 @@ def near_duplicate_articles(news: DataFrame, threshold: float = 0.8, bands: int
     """
     bodies = news.where(F.col("text").isNotNull()).select(_oid().alias("_id"), "text")
     shingled = word_shingles(bodies, "_id")
-    hashes = F.transform("shingles", lambda s: F.xxhash64(s))
-    minima = [F.array_min(F.transform(hashes, lambda x, i=i: F.xxhash64(x, F.lit(i))))
-              for i in range(bands * rows_per_band)]
+    hashed = shingled.select("_id", F.transform("shingles", lambda s: F.xxhash64(s)).alias("h"))
+    minima = [F.array_min(F.transform("h", _seeded_hash(i))) for i in range(bands * rows_per_band)]
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*minima[b * rows_per_band:(b + 1) * rows_per_band]).alias("key"))
         for b in range(bands)])
-    banded = shingled.select("_id", F.explode(band_keys).alias("k")).select(
+    banded = hashed.select("_id", F.explode(band_keys).alias("k")).select(
         "_id", F.col("k.band").alias("band"), F.col("k.key").alias("key"))
     a = banded.select(F.col("_id").alias("id_a"), "band", "key")
     b = banded.select(F.col("_id").alias("id_b"), "band", "key")
