@@ -160,7 +160,8 @@ def _online_pass_for(n_tags: int):
             if np.any(delta):
                 out_keys.append(key)
                 out_vecs.append(delta.tolist())
-        return pd.DataFrame({"fkey": out_keys, "delta": out_vecs})
+        return pd.DataFrame({"fkey": pd.Series(out_keys, dtype=object),
+                             "delta": pd.Series(out_vecs, dtype=object)})
 
     return online_pass
 

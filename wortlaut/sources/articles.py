@@ -77,9 +77,8 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     A final line break does not open an extra line.
     """
     root = path.rstrip("/")
-    files = (spark.read.option("wholetext", "true")
-             .option("recursiveFileLookup", "true")
-             .text(root)
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .text(root, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_path"), "value"))
     relative = F.regexp_replace(F.col("file_path"), F.lit("^.*?" + _literal(root.split(":", 1)[-1]) + "/"), F.lit(""))
     lines = files.select(
