@@ -160,6 +160,20 @@ def article_tag_shares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return article_tag_shares(model, prepared)
 
 
+def evaluate_store_annotations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score a freshly fitted model's annotations of stored articles against gold.
+
+    Gold annotations name store articles, so this measures the tagger and the
+    lemma dictionary built here: per gold row, tag and lemma accuracy and the
+    pooled recall of ADJ, NOUN and VERB, all from one annotation pass and one join.
+    """
+    prepared = _prepared_store(spark, tables_dir)
+    model = fit_model(prepared, read_table(spark, tables_dir, "treebank_tokens"))
+    gold = read_table(spark, tables_dir, "gold_articles")
+    candidates = prepared.join(gold.select("_id").distinct(), "_id", "left_semi")
+    return ev.score_against_gold(annotate_for_saving(model, candidates), gold)
+
+
 def annotate_store_articles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = scratch_path(spark, "saved-articles")
     annotate_store_articles(spark, f"{tables_dir.rstrip('/')}/news_articles.parquet", target,

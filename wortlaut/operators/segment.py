@@ -146,11 +146,19 @@ def pieces(docs: DataFrame, abbreviations: tuple[str, ...] = DEFAULT_ABBREVIATIO
         ((F.col("piece_idx") > 0)
          & (F.coalesce(F.lag("ends").over(order), F.lit(False)) | F.col("breaks"))).alias("starts"),
     )
+    removed = normalize_pattern(extra_letters)
+    # characters the cleanup removes at either edge of the piece; the normalized
+    # token's span runs from the first to the last kept character
+    lead_removed = F.length(F.regexp_extract("piece", f"^(?:{removed})*", 0))
+    trail_removed = F.length(F.regexp_extract("piece", f"(?:{removed})*$", 0))
+    begin = F.col("end") - F.length("piece") + 1
     return spans.select(
         *DOC_KEY, "piece_idx",
-        (F.col("end") - F.length("piece") + 1).cast("int").alias("begin"),
+        begin.cast("int").alias("begin"),
         "end", "piece",
-        F.regexp_replace("piece", normalize_pattern(extra_letters), "").alias("normalized"),
+        F.regexp_replace("piece", removed, "").alias("normalized"),
+        (begin + lead_removed).cast("int").alias("norm_begin"),
+        (F.col("end") - trail_removed).cast("int").alias("norm_end"),
         F.sum(F.col("starts").cast("int")).over(running).cast("int").alias("sentence_idx"),
         "tokens_before",
     )
@@ -208,15 +216,16 @@ def normalized_tokens(piece_table: DataFrame) -> DataFrame:
     """Pieces whose normalized form is not empty, numbered from 0 in text order.
 
     Output: ``doc_hash, doc_check, token_idx, piece_idx, begin, end, normalized,
-    sentence_idx``.  The span is the piece's own span, so it covers every kept
-    character.
+    sentence_idx``.  The span runs from the piece's first to its last kept
+    character, so punctuation stripped at the edges lies outside it.
     """
     kept = piece_table.where(F.col("normalized") != "")
     order = Window.partitionBy(*DOC_KEY).orderBy("piece_idx")
     return kept.select(
         *DOC_KEY,
         (F.row_number().over(order) - 1).cast("int").alias("token_idx"),
-        "piece_idx", "begin", "end", "normalized", "sentence_idx",
+        "piece_idx", F.col("norm_begin").alias("begin"), F.col("norm_end").alias("end"),
+        "normalized", "sentence_idx",
     )
 
 
