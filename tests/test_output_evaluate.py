@@ -74,7 +74,7 @@ def pred_gold(spark):
     return pred, gold
 
 
-def test_accuracy_matches_reference_values(spark, pred_gold):
+def test_accuracy_matches_known_values(spark, pred_gold):
     got = {r["_id"]: (r["accuracy_pos"], r["accuracy_lemma"])
            for r in ev.evaluate_accuracy(*pred_gold).collect()}
     assert got["testId1"] == (0.8, 0.6)
