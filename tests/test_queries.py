@@ -40,6 +40,7 @@ CASES = [
     (store.exact_duplicate_texts_job, store.EXACT_DUPLICATE_TEXTS_SQL),
     (corpus.assemble_documents_job, corpus.ASSEMBLE_DOCUMENTS_SQL),
     (feed.feed_repeated_lines_job, feed.FEED_REPEATED_LINES_SQL),
+    (feed.feed_late_arrivals_job, feed.FEED_LATE_ARRIVALS_SQL),
 ]
 
 

@@ -81,9 +81,19 @@ def millis_string_to_long(millis: Column) -> Column:
     return F.when(millis.rlike("^[0-9]+$"), millis.try_cast("bigint"))
 
 
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour holding a timestamp."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+
+
 def month_of(ts: Column) -> Column:
-    """'yyyy-MM' of a UTC timestamp."""
-    return F.date_format(ts, "yyyy-MM")
+    """'yyyy-MM' of a timestamp in UTC, whatever the session time zone."""
+    return F.date_format(utc_date(ts), "yyyy-MM")
 
 
 def story_url(url: Column) -> Column:

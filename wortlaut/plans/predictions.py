@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wortlaut.functions.text import month_of
+from wortlaut.functions.text import month_of, utc_date
 from wortlaut.tables import read_table
 
 
@@ -114,7 +114,7 @@ FROM d JOIN nm na ON na.news_site = d.site_a JOIN nm nb ON nb.news_site = d.site
 def daily_noun_share_rolling(tagged: DataFrame) -> DataFrame:
     """``day, n_tokens, n_noun, noun_share`` over the trailing seven calendar days."""
     rows = tagged.where(F.col("crawl_time").isNotNull() & F.col("pos").isNotNull())
-    daily = rows.groupBy(F.to_date("crawl_time").alias("day")).agg(
+    daily = rows.groupBy(utc_date(F.col("crawl_time")).alias("day")).agg(
         F.sum(F.size("pos")).alias("t"),
         F.sum(F.size(F.filter("pos", lambda e: e["tag"] == F.lit("NOUN")))).alias("nn"))
     day_num = F.datediff(F.col("day"), F.lit("1970-01-01"))
