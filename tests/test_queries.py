@@ -41,6 +41,16 @@ CASES = [
     (corpus.assemble_documents_job, corpus.ASSEMBLE_DOCUMENTS_SQL),
     (feed.feed_repeated_lines_job, feed.FEED_REPEATED_LINES_SQL),
     (feed.feed_late_arrivals_job, feed.FEED_LATE_ARRIVALS_SQL),
+    (scoring.align_with_gold_job, scoring.ALIGN_WITH_GOLD_SQL),
+    (scoring.score_tagged_against_gold_job, scoring.SCORE_TAGGED_AGAINST_GOLD_SQL),
+    (scoring.evaluate_tag_recall_job, scoring.EVALUATE_TAG_RECALL_SQL),
+    (scoring.corpus_accuracy_summary_job, scoring.CORPUS_ACCURACY_SUMMARY_SQL),
+    (scoring.per_tag_precision_recall_job, scoring.PER_TAG_PRECISION_RECALL_SQL),
+    (scoring.accuracy_by_length_bucket_job, scoring.ACCURACY_BY_LENGTH_BUCKET_SQL),
+    (scoring.majority_tag_baseline_job, scoring.MAJORITY_TAG_BASELINE_SQL),
+    (predictions.keyword_in_context_job, predictions.KEYWORD_IN_CONTEXT_SQL),
+    (store.validate_store_articles_job, store.VALIDATE_STORE_ARTICLES_SQL),
+    (store.unicode_normalization_audit_job, store.UNICODE_NORMALIZATION_AUDIT_SQL),
 ]
 
 

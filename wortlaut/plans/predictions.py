@@ -307,6 +307,17 @@ def keyword_in_context(tagged: DataFrame, lemma: str = "sein", width: int = 40)
     )
 
 
+KEYWORD_IN_CONTEXT_SQL = """
+WITH e AS (SELECT _id, text, unnest(lemma) AS e, generate_subscripts(lemma, 1) - 1 AS position
+           FROM tagged_articles WHERE lemma IS NOT NULL)
+SELECT _id, position::INTEGER AS position,
+  substring(text, e.beginToken + 1, e.endToken - e.beginToken + 1) AS word,
+  substring(text, greatest(e.beginToken - 40, 0) + 1, e.beginToken - greatest(e.beginToken - 40, 0)) AS "left",
+  substring(text, e.endToken + 2, 40) AS "right"
+FROM e WHERE e.result = 'sein'
+"""
+
+
 def approx_top_lemmas(tagged: DataFrame, min_share: float = 0.01) -> DataFrame:
     """``lemma, approx_n`` for lemmas holding at least ``min_share`` of all entries.
 

@@ -180,3 +180,100 @@ WITH j AS (SELECT t.pos AS p, g.pos AS gp FROM tagged_articles t JOIN gold_artic
 x AS (SELECT gp[i].tag AS gold_tag, p[i].tag AS pred_tag FROM j, range(1, least(len(p), len(gp)) + 1) r(i))
 SELECT gold_tag, pred_tag, count(*)::BIGINT AS n FROM x GROUP BY 1, 2
 """
+
+# Shared pairing of predicted and gold rows for the SQL below (DuckDB, 1-based lists).
+_PAIRS_SQL = """
+j AS (SELECT t._id, t.pos AS p, g.pos AS gp, t.lemma AS l, g.lemma AS gl
+      FROM tagged_articles t JOIN gold_articles g ON t._id = g._id)
+"""
+
+ALIGN_WITH_GOLD_SQL = """
+WITH """ + _PAIRS_SQL + """
+SELECT _id, (i - 1)::INTEGER AS position, p[i].begin AS pred_begin, p[i].tag AS pred_tag,
+       gp[i].begin AS gold_begin, gp[i].tag AS gold_tag, coalesce(p[i].tag = gp[i].tag, false) AS match
+FROM j, range(1, greatest(len(p), len(gp)) + 1) r(i)
+WHERE p IS NOT NULL AND gp IS NOT NULL
+"""
+
+SCORE_TAGGED_AGAINST_GOLD_SQL = """
+WITH """ + _PAIRS_SQL + """,
+s AS (SELECT _id, p, gp, l, gl,
+  (SELECT count(*) FROM range(1, least(len(p), len(gp)) + 1) r(i) WHERE p[i].tag = gp[i].tag) AS pm,
+  (SELECT count(*) FROM range(1, least(len(l), len(gl)) + 1) r(i) WHERE l[i].result = gl[i].result) AS lm,
+  (SELECT count(*) FROM range(1, len(gp) + 1) r(i) WHERE gp[i].tag IN ('ADJ', 'NOUN', 'VERB')) AS sel,
+  (SELECT count(*) FROM range(1, least(len(p), len(gp)) + 1) r(i)
+     WHERE gp[i].tag IN ('ADJ', 'NOUN', 'VERB') AND p[i].tag = gp[i].tag) AS hit
+  FROM j)
+SELECT _id,
+  CASE WHEN p IS NOT NULL AND gp IS NOT NULL AND greatest(len(p), len(gp)) > 0 THEN pm / greatest(len(p), len(gp)) END AS accuracy_pos,
+  CASE WHEN l IS NOT NULL AND gl IS NOT NULL AND greatest(len(l), len(gl)) > 0 THEN lm / greatest(len(l), len(gl)) END AS accuracy_lemma,
+  CASE WHEN p IS NOT NULL AND gp IS NOT NULL AND sel > 0 THEN hit / sel END AS recall_pos_selected
+FROM s
+"""
+
+EVALUATE_TAG_RECALL_SQL = """
+WITH """ + _PAIRS_SQL + """,
+s AS (SELECT _id, p, gp,
+  (SELECT count(*) FROM range(1, len(gp) + 1) r(i) WHERE gp[i].tag IN ('DET', 'NOUN', 'PRON')) AS sel,
+  (SELECT count(*) FROM range(1, least(len(p), len(gp)) + 1) r(i)
+     WHERE gp[i].tag IN ('DET', 'NOUN', 'PRON') AND p[i].tag = gp[i].tag) AS hit
+  FROM j)
+SELECT _id, CASE WHEN p IS NOT NULL AND gp IS NOT NULL AND sel > 0 THEN hit / sel END AS recall_pos_selected FROM s
+"""
+
+CORPUS_ACCURACY_SUMMARY_SQL = """
+WITH """ + _PAIRS_SQL + """,
+s AS (SELECT
+  CASE WHEN p IS NOT NULL AND gp IS NOT NULL THEN
+    (SELECT count(*) FROM range(1, least(len(p), len(gp)) + 1) r(i) WHERE p[i].tag = gp[i].tag) END AS pm,
+  CASE WHEN p IS NOT NULL AND gp IS NOT NULL THEN greatest(len(p), len(gp)) END AS pt,
+  CASE WHEN l IS NOT NULL AND gl IS NOT NULL THEN
+    (SELECT count(*) FROM range(1, least(len(l), len(gl)) + 1) r(i) WHERE l[i].result = gl[i].result) END AS lm,
+  CASE WHEN l IS NOT NULL AND gl IS NOT NULL THEN greatest(len(l), len(gl)) END AS lt
+  FROM j)
+SELECT count(*)::BIGINT AS n_pairs,
+  sum(pm) / nullif(sum(pt), 0) AS micro_pos, avg(CASE WHEN pt > 0 THEN pm / pt END) AS macro_pos,
+  sum(lm) / nullif(sum(lt), 0) AS micro_lemma, avg(CASE WHEN lt > 0 THEN lm / lt END) AS macro_lemma
+FROM s
+"""
+
+PER_TAG_PRECISION_RECALL_SQL = """
+WITH """ + _PAIRS_SQL + """,
+x AS (SELECT p[i].tag AS pt, gp[i].tag AS gt FROM j, range(1, greatest(len(p), len(gp)) + 1) r(i)
+      WHERE p IS NOT NULL AND gp IS NOT NULL),
+v AS (SELECT gt AS tag, 1 AS g, 0 AS pr, CASE WHEN gt = pt THEN 1 ELSE 0 END AS m FROM x WHERE gt IS NOT NULL
+      UNION ALL SELECT pt, 0, 1, 0 FROM x WHERE pt IS NOT NULL),
+c AS (SELECT tag, sum(g)::BIGINT AS n_gold, sum(pr)::BIGINT AS n_pred, sum(m)::BIGINT AS n_match FROM v GROUP BY tag),
+q AS (SELECT *, CASE WHEN n_pred > 0 THEN n_match / n_pred END AS precision,
+             CASE WHEN n_gold > 0 THEN n_match / n_gold END AS recall FROM c)
+SELECT tag, n_gold, n_pred, n_match, precision, recall,
+  CASE WHEN precision IS NULL OR recall IS NULL THEN NULL WHEN precision + recall = 0 THEN 0.0
+       ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM q
+"""
+
+ACCURACY_BY_LENGTH_BUCKET_SQL = """
+WITH """ + _PAIRS_SQL + """,
+s AS (SELECT len(gp) AS g,
+  (SELECT count(*) FROM range(1, least(len(p), len(gp)) + 1) r(i) WHERE p[i].tag = gp[i].tag) AS m,
+  greatest(len(p), len(gp)) AS d
+  FROM j WHERE len(p) > 0 AND len(gp) > 0)
+SELECT CASE WHEN g < 100 THEN '0001-0099' WHEN g < 500 THEN '0100-0499' WHEN g < 1000 THEN '0500-0999'
+            ELSE '1000+' END AS bucket,
+  count(*)::BIGINT AS n_pairs, avg(m / d) AS mean_accuracy, sum(m) / sum(d) AS micro_accuracy
+FROM s GROUP BY 1
+"""
+
+MAJORITY_TAG_BASELINE_SQL = """
+WITH w AS (SELECT DISTINCT ON (sent_id, token_id) * FROM treebank_tokens
+           WHERE NOT contains(token_id, '-') AND upos <> '_'),
+c AS (SELECT form, upos, count(*) AS c FROM w GROUP BY 1, 2),
+lex AS (SELECT form, arg_min(upos, (-c, upos COLLATE "C")) AS guess FROM c GROUP BY form),
+top AS (SELECT arg_min(upos, (-c, upos COLLATE "C")) AS t FROM (SELECT upos, sum(c) AS c FROM c GROUP BY upos)),
+e AS (SELECT text, unnest(pos) AS e FROM gold_articles WHERE pos IS NOT NULL),
+x AS (SELECT substring(text, e.begin + 1, e."end" - e.begin + 1) AS form, e.tag AS tag FROM e)
+SELECT count(*)::BIGINT AS n_words,
+  sum(CASE WHEN coalesce(lex.guess, (SELECT t FROM top)) = x.tag THEN 1 ELSE 0 END)::BIGINT AS n_correct,
+  sum(CASE WHEN coalesce(lex.guess, (SELECT t FROM top)) = x.tag THEN 1 ELSE 0 END) / nullif(count(*), 0) AS accuracy
+FROM x LEFT JOIN lex USING (form)
+"""

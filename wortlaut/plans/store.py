@@ -330,3 +330,27 @@ k AS (SELECT *, count(*) OVER (PARTITION BY story_url) AS n_versions,
         row_number() OVER (PARTITION BY story_url ORDER BY crawl_time DESC NULLS LAST, _id COLLATE "C" DESC) AS rn FROM r)
 SELECT story_url, _id, crawl_time, title, intro, text, n_versions::BIGINT AS n_versions FROM k WHERE rn = 1
 """
+
+VALIDATE_STORE_ARTICLES_SQL = """
+WITH a AS (SELECT _id."$oid" AS _id, title, intro, text, crawl_time."$date"."$numberLong" AS ms FROM news_articles)
+SELECT _id, 'null_part' AS issue FROM a WHERE title IS NULL OR intro IS NULL OR text IS NULL
+UNION ALL SELECT _id, 'empty_body' FROM a WHERE text = ''
+UNION ALL SELECT _id, 'bad_crawl_time' FROM a WHERE ms IS NULL OR NOT regexp_full_match(ms, '[0-9]+')
+UNION ALL SELECT _id, 'not_nfc' FROM a
+  WHERE coalesce(title <> nfc_normalize(title), false) OR coalesce(intro <> nfc_normalize(intro), false)
+     OR coalesce(text <> nfc_normalize(text), false)
+"""
+
+UNICODE_NORMALIZATION_AUDIT_SQL = """
+WITH v AS (
+  SELECT 'news_articles' AS table_name, 'title' AS column_name, title AS v FROM news_articles
+  UNION ALL SELECT 'news_articles', 'intro', intro FROM news_articles
+  UNION ALL SELECT 'news_articles', 'text', text FROM news_articles
+  UNION ALL SELECT 'treebank_tokens', 'form', form FROM treebank_tokens
+  UNION ALL SELECT 'treebank_tokens', 'lemma', lemma FROM treebank_tokens
+  UNION ALL SELECT 'gold_articles', 'text', text FROM gold_articles)
+SELECT table_name, column_name, count(v)::BIGINT AS n_values,
+  count(CASE WHEN v <> nfc_normalize(v) THEN 1 END)::BIGINT AS n_not_nfc,
+  count(CASE WHEN contains(v, chr(160)) THEN 1 END)::BIGINT AS n_nbsp
+FROM v WHERE v IS NOT NULL GROUP BY 1, 2
+"""
