@@ -73,3 +73,20 @@ def test_plan_has_no_python_udf_in_annotation(spark, treebank, articles):
     plan = model.annotate(articles, ("pos", "lemma"))._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") <= 2
+
+
+def test_weights_do_not_depend_on_partitioning(spark):
+    from wortlaut.operators.tagger import train_pos_weights
+
+    treebank = read_table(spark, tables("sf0.01"), "treebank_tokens")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    few, tags_few = train_pos_weights(treebank.repartition(2), epochs=2, shards=3)
+    few_rows = sorted((r["fkey"], tuple(r["vec"])) for r in few.collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "11")
+    many, tags_many = train_pos_weights(treebank.repartition(9), epochs=2, shards=3)
+    many_rows = sorted((r["fkey"], tuple(r["vec"])) for r in many.collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert tags_few == tags_many
+    assert len(few_rows) == len(many_rows)
+    for (ka, va), (kb, vb) in zip(few_rows, many_rows):
+        assert ka == kb and all(abs(x - y) < 1e-9 for x, y in zip(va, vb))

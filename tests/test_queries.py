@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from tests.oracle import compare, duckdb_rows
+from wortlaut import jobs
+from wortlaut.operators import output
 from wortlaut.plans import corpus, feed, predictions, scoring, store, treebank
 
 CASES = [
@@ -51,6 +53,7 @@ CASES = [
     (predictions.keyword_in_context_job, predictions.KEYWORD_IN_CONTEXT_SQL),
     (store.validate_store_articles_job, store.VALIDATE_STORE_ARTICLES_SQL),
     (store.unicode_normalization_audit_job, store.UNICODE_NORMALIZATION_AUDIT_SQL),
+    (jobs.pos_tag_shares_job, output.POS_TAG_SHARES_SQL),
 ]
 
 
