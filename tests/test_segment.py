@@ -13,6 +13,8 @@ TEXTS = [
     "",
     "   \n\n  ",
     "Titel ohne Punkt\n\nErster Absatz. (Zweiter) Satz?! „Zitat“ …",
+    # astral characters and decomposed umlauts shift UTF-16 offsets but not code points
+    "Heute 🔥 gab es Zu\u0308ge. Morgen 𝔘berall Bu\u0308cher!",
 ]
 
 
@@ -81,3 +83,17 @@ def test_same_result_at_any_partition_count(spark, docs):
     one = segment.tokens(segment.pieces(docs.repartition(1))).collect()
     many = segment.tokens(segment.pieces(docs.repartition(7))).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_store_token_spans_slice_back(spark, scale):
+    from tests.conftest import tables
+    from wortlaut.plans import corpus
+
+    folder = tables(scale)
+    prepared = corpus._prepared(spark, folder)
+    toks = corpus.tokenize_articles(prepared).join(prepared.select("_id", "text"), "_id")
+    bad = toks.where(F.expr("substring(text, begin + 1, end - begin + 1)") != F.col("token"))
+    assert bad.count() == 0
+    norm = corpus.normalize_tokens(prepared).join(prepared.select("_id", "text"), "_id")
+    assert norm.where((F.col("begin") > F.col("end")) | (F.col("normalized") == "")).count() == 0
