@@ -43,6 +43,8 @@ from wortlaut.session import materialize
 # Upper bound on the number of distinct tags a model may hold; tag lists are
 # collected to build the scoring expression, so they must stay small.
 MAX_TAGS = 500
+# Feature key shared by every word.
+BIAS = "b"
 # Training rows per shard; bounds the work and memory of one shard's pass.
 ROWS_PER_SHARD = 200_000
 
@@ -73,7 +75,7 @@ def with_features(df: DataFrame, partition_keys: list[str], order_col: str,
         nxt = F.when(F.lead(sentence).over(win) == sentence, nxt)
     start = F.when(prev.isNull(), F.lit("^")).otherwise(F.lit(""))
     return df.withColumn("fkeys", F.array(
-        F.lit("b"),
+        F.lit(BIAS),
         F.concat(F.lit("w="), low),
         F.concat(F.lit("s2="), F.substring(low, -2, 2)),
         F.concat(F.lit("s3="), F.substring(low, -3, 3)),
@@ -91,18 +93,23 @@ def score(featured: DataFrame, keys: list[str], weights: DataFrame, tags: list[s
 
     ``carry`` columns (functionally dependent on ``keys``) ride along as extra
     grouping keys, which keeps the aggregation hash-based and the input's
-    partitioning, and avoids joining the tags back.  Rows without any known
-    feature get ``default_tag``.
+    partitioning, and avoids joining the tags back.  Without bias weights, rows
+    with no known feature get ``default_tag``; otherwise the bias decides.
     """
-    exploded = featured.select(*keys, *carry, F.explode("fkeys").alias("fkey"))
-    vectors = weights.select("fkey", "vec")
+    # Every token carries the bias feature, which would make it the hottest join
+    # key; its single vector is added as a literal instead of being joined.
+    bias_row = weights.where(F.col("fkey") == BIAS).select("vec").first()
+    bias = list(bias_row["vec"]) if bias_row is not None else [0.0] * len(tags)
+    exploded = (featured.select(*keys, *carry, F.explode("fkeys").alias("fkey"))
+                .where(F.col("fkey") != BIAS))
+    vectors = weights.where(F.col("fkey") != BIAS).select("fkey", "vec")
     joined = join_small(exploded, vectors, "fkey", "left", small_rows=weight_rows)
     sums = [F.coalesce(F.sum(F.col("vec")[i]), F.lit(0.0)).alias(f"s{i}") for i in range(len(tags))]
     agg = joined.groupBy(*keys, *carry).agg(*sums, F.count("vec").alias("known"))
-    scores = F.array(*[F.col(f"s{i}") for i in range(len(tags))])
+    scores = F.array(*[F.col(f"s{i}") + F.lit(float(bias[i])) for i in range(len(tags))])
     best = F.array_position(scores, F.array_max(scores)).cast("int")
     tag = F.element_at(F.array(*[F.lit(t) for t in tags]), best)
-    if default_tag is not None:
+    if default_tag is not None and bias_row is None:
         tag = F.when(F.col("known") > 0, tag).otherwise(F.lit(default_tag))
     return agg.select(*keys, *carry, tag.alias("tag"))
 
