@@ -27,6 +27,7 @@ from wortlaut.sources.articles import read_articles_json, read_gold_json, read_s
 from wortlaut.tables import read_table
 
 SAVE_LAYERS = ("pos", "lemma")
+TOKEN_LAYERS = ("normalized", "pos", "lemma")
 
 
 # -- building blocks -------------------------------------------------------
@@ -198,14 +199,14 @@ def annotate_with_saved_model_job(spark: SparkSession, tables_dir: str) -> DataF
     path = scratch_path(spark, "annotation-model")
     prepared = _prepared_store(spark, tables_dir)
     fit_model(prepared, read_table(spark, tables_dir, "treebank_tokens"), path=path)
-    return token_rows(AnnotationModel.load(spark, path).annotate(prepared))
+    return token_rows(AnnotationModel.load(spark, path).annotate(prepared, TOKEN_LAYERS))
 
 
 def fit_and_annotate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "annotation-model")
     prepared = _prepared_store(spark, tables_dir)
     model = fit_model(prepared, read_table(spark, tables_dir, "treebank_tokens"), path=path)
-    return token_rows(model.annotate(prepared))
+    return token_rows(model.annotate(prepared, TOKEN_LAYERS))
 
 
 def export_tagged_articles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
