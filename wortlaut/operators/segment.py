@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from wortlaut.functions.text import (
     EDGE_PUNCTUATION,
     GLUED_FULL_STOP,
+    KEPT_LETTERS,
     normalize_pattern,
 )
 
@@ -102,8 +103,10 @@ def _sentence_final(piece: Column, abbreviations: tuple[str, ...]) -> Column:
     exempt = (F.array_contains(no_stop_words, stem)
               | stem.rlike("^\\p{L}$")
               | stem.rlike("^[0-9]{1,2}$"))
-    return (piece.rlike(f"[!?]{closers}")
-            | (piece.rlike(f"[.]{closers}") & ~exempt))
+    full_check = (piece.rlike(f"[!?]{closers}")
+                  | (piece.rlike(f"[.]{closers}") & ~exempt))
+    # most pieces do not end in punctuation; skip the full check for them
+    return F.when(piece.rlike(f"[.!?][{_CLOSERS}]?$"), full_check).otherwise(F.lit(False))
 
 
 def pieces(docs: DataFrame, abbreviations: tuple[str, ...] = DEFAULT_ABBREVIATIONS,
@@ -119,7 +122,7 @@ def pieces(docs: DataFrame, abbreviations: tuple[str, ...] = DEFAULT_ABBREVIATIO
         *DOC_KEY,
         F.posexplode(F.regexp_extract_all(blanked, F.lit(_PIECE), 0)).alias("piece_idx", "m"),
     )
-    piece = F.regexp_replace("m", "^[ \\n]+", "")
+    piece = F.ltrim(F.col("m"), F.lit(" \n"))
     lead = F.regexp_extract(piece, f"^[{_escape(EDGE_PUNCTUATION)}]*", 0)
     rest = F.substring(piece, F.length(lead) + 1, 1 << 30)
     trail = F.regexp_extract(rest, f"[{_escape(EDGE_PUNCTUATION)}]*$", 0)
@@ -132,8 +135,8 @@ def pieces(docs: DataFrame, abbreviations: tuple[str, ...] = DEFAULT_ABBREVIATIO
         piece.alias("piece"),
         n_tokens.cast("int").alias("n_tokens"),
         # a blank line before the piece, or a bullet at the start of a line
-        (F.col("m").rlike("\\n[ ]*\\n")
-         | (line_start & piece.rlike(f"^(?:{_BULLETS})$"))).alias("breaks"),
+        F.when(line_start, F.col("m").rlike("\\n[ ]*\\n") | piece.rlike(f"^(?:{_BULLETS})$"))
+        .otherwise(F.lit(False)).alias("breaks"),
     ).withColumn("ends", _sentence_final(F.col("piece"), abbreviations))
 
     order = Window.partitionBy(*DOC_KEY).orderBy("piece_idx")
@@ -148,15 +151,20 @@ def pieces(docs: DataFrame, abbreviations: tuple[str, ...] = DEFAULT_ABBREVIATIO
     )
     removed = normalize_pattern(extra_letters)
     # characters the cleanup removes at either edge of the piece; the normalized
-    # token's span runs from the first to the last kept character
-    lead_removed = F.length(F.regexp_extract("piece", f"^(?:{removed})*", 0))
-    trail_removed = F.length(F.regexp_extract("piece", f"(?:{removed})*$", 0))
+    # token's span runs from the first to the last kept character.  Pieces made
+    # only of always-kept letters (most words) skip the regular expressions.
+    plain = F.col("piece").rlike(f"^[{KEPT_LETTERS}]+$")
+    lead_removed = F.when(plain, F.lit(0)).otherwise(
+        F.length(F.regexp_extract("piece", f"^(?:{removed})*", 0)))
+    trail_removed = F.when(plain, F.lit(0)).otherwise(
+        F.length(F.regexp_extract("piece", f"(?:{removed})*$", 0)))
     begin = F.col("end") - F.length("piece") + 1
     return spans.select(
         *DOC_KEY, "piece_idx",
         begin.cast("int").alias("begin"),
         "end", "piece",
-        F.regexp_replace("piece", removed, "").alias("normalized"),
+        F.when(plain, F.col("piece")).otherwise(
+            F.regexp_replace("piece", removed, "")).alias("normalized"),
         (begin + lead_removed).cast("int").alias("norm_begin"),
         (F.col("end") - trail_removed).cast("int").alias("norm_end"),
         F.sum(F.col("starts").cast("int")).over(running).cast("int").alias("sentence_idx"),

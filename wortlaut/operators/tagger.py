@@ -49,11 +49,17 @@ BIAS = "b"
 ROWS_PER_SHARD = 200_000
 
 
+# Word shape: upper-case letters become X, lower-case x, digits d (other
+# characters stay), then runs longer than two are cut to two.
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZÄÖÜ"
+_LOWER = "abcdefghijklmnopqrstuvwxyzäöüß"
+_DIGITS = "0123456789"
+
+
 def _shape(word: Column) -> Column:
-    s = F.regexp_replace(word, "\\p{Lu}", "X")
-    s = F.regexp_replace(s, "\\p{Ll}", "x")
-    s = F.regexp_replace(s, "[0-9]", "d")
-    return F.regexp_replace(s, "(.)\\1{2,}", "$1$1")
+    mapped = F.translate(word, _UPPER + _LOWER + _DIGITS,
+                         "X" * len(_UPPER) + "x" * len(_LOWER) + "d" * len(_DIGITS))
+    return F.regexp_replace(mapped, "(.)\\1{2,}", "$1$1")
 
 
 def with_features(df: DataFrame, partition_keys: list[str], order_col: str,
