@@ -143,38 +143,35 @@ def _online_pass_for(n_tags: int):
     """
 
     def online_pass(tokens: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
-        """One online perceptron pass over a shard; returns weight changes per feature."""
-        start = {k: np.asarray(v, dtype=np.float64) for k, v in zip(weights["fkey"], weights["vec"])}
-        current: dict[str, np.ndarray] = {}
-
-        def vec(key: str) -> np.ndarray:
-            v = current.get(key)
-            if v is None:
-                base = start.get(key)
-                v = np.zeros(n_tags) if base is None else base.copy()
-                current[key] = v
-            return v
+        """One online perceptron pass over a shard; returns weight changes per feature.
 
+        Feature keys are numbered once, so each token's score is one indexed sum
+        over a weight matrix and each mistake two indexed updates.
+        """
         tokens = tokens.sort_values(["sent_id", "tok_i"], kind="mergesort")
-        for fkeys, gold in zip(tokens["fkeys"], tokens["gold"]):
-            total = np.zeros(n_tags)
-            rows = [vec(k) for k in fkeys]
-            for v in rows:
-                total += v
-            guess = int(np.argmax(total))
-            if guess != gold:
-                for v in rows:
-                    v[gold] += 1.0
-                    v[guess] -= 1.0
-        out_keys, out_vecs = [], []
-        for key, v in current.items():
-            base = start.get(key)
-            delta = v if base is None else v - base
-            if np.any(delta):
-                out_keys.append(key)
-                out_vecs.append(delta.tolist())
-        return pd.DataFrame({"fkey": pd.Series(out_keys, dtype=object),
-                             "delta": pd.Series(out_vecs, dtype=object)})
+        key_lists = tokens["fkeys"].to_numpy()
+        lengths = np.fromiter((len(k) for k in key_lists), dtype=np.int64, count=len(key_lists))
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        all_keys = np.concatenate(key_lists) if len(key_lists) else np.array([], dtype=object)
+        codes, uniques = pd.factorize(all_keys)
+        matrix = np.zeros((len(uniques), n_tags))
+        if len(weights):
+            rows = pd.Index(uniques).get_indexer(weights["fkey"].to_numpy())
+            known = rows >= 0
+            if known.any():
+                matrix[rows[known]] = np.stack(weights["vec"].to_numpy()[known])
+        start = matrix.copy()
+        gold = tokens["gold"].to_numpy()
+        for t in range(len(gold)):
+            idx = codes[offsets[t]:offsets[t + 1]]
+            guess = int(np.argmax(matrix[idx].sum(axis=0)))
+            if guess != gold[t]:
+                matrix[idx, gold[t]] += 1.0
+                matrix[idx, guess] -= 1.0
+        delta = matrix - start
+        changed = np.flatnonzero(np.any(delta != 0, axis=1))
+        return pd.DataFrame({"fkey": pd.Series(uniques[changed], dtype=object),
+                             "delta": pd.Series([delta[i].tolist() for i in changed], dtype=object)})
 
     return online_pass
 
