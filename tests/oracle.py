@@ -64,8 +64,11 @@ def compare(spark_df, tables_dir: str, sql: str, digits: int = 9) -> list[str]:
         problems.append(f"columns differ: spark={s_cols} duckdb={d_cols}")
     if len(s_rows) != len(d_rows):
         problems.append(f"row counts differ: spark={len(s_rows)} duckdb={len(d_rows)}")
-    only_s = [r for r in s_rows if r not in set(d_rows)]
-    only_d = [r for r in d_rows if r not in set(s_rows)]
+    from collections import Counter
+
+    s_count, d_count = Counter(s_rows), Counter(d_rows)
+    only_s = list((s_count - d_count).elements())
+    only_d = list((d_count - s_count).elements())
     if only_s or only_d:
         problems.append(f"{len(only_s)} rows only in spark, e.g. {only_s[:2]}")
         problems.append(f"{len(only_d)} rows only in duckdb, e.g. {only_d[:2]}")
