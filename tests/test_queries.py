@@ -41,6 +41,9 @@ CASES = [
     (store.dedupe_recrawled_articles_job, store.DEDUPE_RECRAWLED_ARTICLES_SQL),
     (store.exact_duplicate_texts_job, store.EXACT_DUPLICATE_TEXTS_SQL),
     (corpus.assemble_documents_job, corpus.ASSEMBLE_DOCUMENTS_SQL),
+    (corpus.tokenize_articles_job, corpus.TOKENIZE_ARTICLES_SQL),
+    (corpus.normalize_tokens_job, corpus.NORMALIZE_TOKENS_SQL),
+    (corpus.lemmatize_tokens_job, corpus.LEMMATIZE_TOKENS_SQL),
     (feed.feed_repeated_lines_job, feed.FEED_REPEATED_LINES_SQL),
     (feed.feed_late_arrivals_job, feed.FEED_LATE_ARRIVALS_SQL),
     (scoring.align_with_gold_job, scoring.ALIGN_WITH_GOLD_SQL),
