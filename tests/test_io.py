@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from wortlaut.plans.feed import quarantine_bad_feed_lines
@@ -102,3 +104,40 @@ def test_merge_with_order_keeps_latest(spark, scratch):
     sinks.merge_by_id(spark, late, target, order_cols=["t", "f"])
     got = {r["_id"]: (r["t"], r["f"]) for r in sinks.read_collection(spark, target).collect()}
     assert got == {"a": (5, "f2"), "b": (1, "f9")}
+
+
+def test_interrupted_write_loses_nothing(spark, scratch):
+    target = os.path.join(scratch, "broken")
+    sinks.merge_by_id(spark, spark.createDataFrame([("a", 1)], "_id string, v int"), target)
+    os.makedirs(os.path.join(target, "batch-2"))  # a batch without its success mark
+    assert [tuple(r) for r in sinks.read_collection(spark, target).collect()] == [("a", 1)]
+    sinks.merge_by_id(spark, spark.createDataFrame([("b", 2)], "_id string, v int"), target)
+    assert sorted(tuple(r) for r in sinks.read_collection(spark, target).collect()) == [("a", 1), ("b", 2)]
+
+
+def test_unreadable_collection_is_an_error(spark, scratch):
+    target = os.path.join(scratch, "unreadable")
+    sinks.merge_by_id(spark, spark.createDataFrame([("a", 1)], "_id string, v int"), target)
+    part = next(f for f in os.listdir(os.path.join(target, "batch-1")) if f.startswith("part-"))
+    with open(os.path.join(target, "batch-1", part), "wb") as out:
+        out.write(b"deliberately not a Parquet file, made for this test")
+    with pytest.raises(Exception):
+        sinks.read_collection(spark, target).collect()
+
+
+def test_snapshots_keep_the_current_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_AFTER", 3)
+    target = os.path.join(scratch, "snapshots")
+    for i in range(7):
+        sinks.merge_by_id(spark, spark.createDataFrame([("a", i), (f"k{i}", i)], "_id string, v int"), target)
+    assert {"snapshot-3", "snapshot-6"} <= set(os.listdir(target))
+    got = {r["_id"]: r["v"] for r in sinks.read_collection(spark, target).collect()}
+    assert got == {"a": 6} | {f"k{i}": i for i in range(7)}
+
+
+def test_every_non_empty_line_is_one_article_row(spark, scratch):
+    # made-up lines: blank, an array of two objects, an empty line, a good one
+    _write_lines(scratch, "crawl/n1/2020-01-01/01.jsonl", ["   ", '[{"title": "a"}, {"title": "b"}]', "", '{"title": "c"}'])
+    rows = read_articles_json(spark, scratch).collect()
+    assert sorted((r["title"] or "", r["corrupt_record"] or "") for r in rows) == [
+        ("", "   "), ("", '[{"title": "a"}, {"title": "b"}]'), ("c", "")]

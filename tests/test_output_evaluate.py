@@ -17,21 +17,21 @@ def _ann(kind, begin, end, result):
 
 
 def test_saving_slims_layers_and_adds_shares(spark):
-    # hand-written annotation of "Das ist ein Test Text."
-    words = [(0, 2, "Das", "PRON", "das"), (4, 6, "ist", "VERB", "sein"), (8, 10, "ein", "DET", "ein"),
-             (12, 15, "Test", "NOUN", "Test"), (17, 20, "Text", "NOUN", "Text")]
+    # a made-up sentence and its annotation
+    words = [(0, 2, "Der", "DET", "der"), (4, 7, "Hund", "NOUN", "Hund"), (9, 12, "jagt", "VERB", "jagen"),
+             (14, 17, "zwei", "NUM", "zwei"), (19, 24, "Katzen", "NOUN", "Katze")]
     pos = [_ann("pos", b, e, t) for b, e, _, t, _ in words]
     lemma = [_ann("token", b, e, l) for b, e, _, _, l in words]
     df = spark.createDataFrame(
-        [("id", 1575834314719, "Das ist ein Test Text.", "https://example.org/1", pos, lemma)],
+        [("id", 1601549130000, "Der Hund jagt zwei Katzen.", "https://example.org/1", pos, lemma)],
         f"_id string, crawl_time bigint, text string, long_url string, pos {FULL}, lemma {FULL}")
     saved = output.prepare_for_saving(df)
     assert saved.columns == ["_id", "long_url", "crawl_time", "text", "pos", "lemma", "pos_percentage"]
     row = saved.first()
-    assert [tuple(p) for p in row["pos"]][0] == (0, 2, "PRON")
-    assert row["lemma"][1].asDict() == {"beginToken": 4, "endToken": 6, "result": "sein"}
+    assert [tuple(p) for p in row["pos"]][0] == (0, 2, "DET")
+    assert row["lemma"][1].asDict() == {"beginToken": 4, "endToken": 7, "result": "Hund"}
     shares = {s["tag"]: s["percentage"] for s in row["pos_percentage"]}
-    assert shares == {"DET": 0.2, "NOUN": 0.4, "PRON": 0.2, "VERB": 0.2}
+    assert shares == {"DET": 0.2, "NOUN": 0.4, "NUM": 0.2, "VERB": 0.2}
 
 
 def test_shares_of_empty_and_null_layers(spark):
@@ -56,16 +56,16 @@ def _side(spark, rows):
 @pytest.fixture(scope="module")
 def pred_gold(spark):
     pred = _side(spark, [
-        ("testId1", "PRON AUX DET VERB NOUN".split(), "dies sein ein testen texten".split()),
-        ("testId2", "PRON AUX PART DET VERB NOUN".split(), "dies sein noch ein testen Text".split()),
+        ("dogs", "DET NOUN VERB NUM ADJ".split(), "der Hund jagen zwei Katzen".split()),
+        ("books", "ADV VERB PRON DET ADJ NOUN".split(), "heute lesen sie das neues Buch".split()),
         ("short", ["DET"], ["der"]),
         ("nullpos", None, ["x"]),
         ("emptytags", [], []),
         ("predonly", ["DET"], ["der"]),
     ])
     gold = _side(spark, [
-        ("testId1", "PRON AUX DET NOUN NOUN".split(), "dies sein ein Test Text".split()),
-        ("testId2", "PRON AUX ADV DET NOUN NOUN".split(), "dies sein noch ein Test Text".split()),
+        ("dogs", "DET NOUN VERB NUM NOUN".split(), "der Hund jagen zwei Katze".split()),
+        ("books", "ADV VERB DET DET ADJ NOUN".split(), "heute lesen sie der neu Buch".split()),
         ("short", ["DET", "NOUN"], ["der", "Hund"]),
         ("nullpos", ["DET"], ["x"]),
         ("emptytags", [], []),
@@ -77,8 +77,8 @@ def pred_gold(spark):
 def test_accuracy_matches_known_values(spark, pred_gold):
     got = {r["_id"]: (r["accuracy_pos"], r["accuracy_lemma"])
            for r in ev.evaluate_accuracy(*pred_gold).collect()}
-    assert got["testId1"] == (0.8, 0.6)
-    assert got["testId2"] == pytest.approx((0.6666666666666666, 0.8333333333333334))
+    assert got["dogs"] == (0.8, 0.8)
+    assert got["books"] == pytest.approx((5 / 6, 4 / 6))
     assert got["short"] == (0.5, 0.5)
     assert got["nullpos"] == (None, 1.0)
     assert got["emptytags"] == (None, None)
@@ -89,13 +89,13 @@ def test_recall_pools_listed_tags_and_is_null_without_them(spark, pred_gold):
     def recall(tags):
         return {r["_id"]: r["recall_pos_selected"] for r in ev.evaluate_tag_recall(*pred_gold, tags).collect()}
 
-    assert recall(["PRON", "DET", "NOUN"])["testId1"] == 0.75
-    assert recall(["PRON", "DET", "NOUN"])["testId2"] == 0.75
+    assert recall(["DET", "NOUN", "VERB"])["dogs"] == 0.75
+    assert recall(["DET", "NOUN", "VERB"])["books"] == 0.75
     adv = recall(["ADV"])
-    assert adv["testId1"] is None and adv["testId2"] == 0.0
+    assert adv["dogs"] is None and adv["books"] == 1.0
     noun = recall(["NOUN"])
-    assert noun["testId1"] == 0.5 and noun["testId2"] == 0.5
-    assert recall(["noun"])["testId1"] is None
+    assert noun["dogs"] == 0.5 and noun["books"] == 1.0
+    assert recall(["noun"])["dogs"] is None
     assert all(v is None for v in recall([]).values())
 
 
@@ -103,14 +103,14 @@ def test_alignment_and_confusion(spark, pred_gold):
     aligned = ev.align_with_gold(*pred_gold).where(F.col("_id") == "short").orderBy("position").collect()
     assert [(r["pred_tag"], r["gold_tag"], r["match"]) for r in aligned] == [("DET", "DET", True), (None, "NOUN", False)]
     confusion = {(r["gold_tag"], r["pred_tag"]): r["n"] for r in ev.tag_confusion_matrix(*pred_gold).collect()}
-    assert confusion[("NOUN", "VERB")] == 2 and confusion[("ADV", "PART")] == 1
+    assert confusion[("NOUN", "ADJ")] == 1 and confusion[("DET", "PRON")] == 1
     assert ("NOUN", None) not in confusion
 
 
 def test_precision_recall_and_summary(spark, pred_gold):
     prf = {r["tag"]: r for r in ev.per_tag_precision_recall(*pred_gold).collect()}
-    assert prf["VERB"]["precision"] == 0.0 and prf["VERB"]["recall"] is None and prf["VERB"]["f1"] is None
-    assert prf["PRON"]["f1"] == 1.0
+    assert prf["PRON"]["precision"] == 0.0 and prf["PRON"]["recall"] is None and prf["PRON"]["f1"] is None
+    assert prf["NUM"]["f1"] == 1.0 and prf["ADJ"]["f1"] == pytest.approx(2 / 3)
     summary = ev.corpus_accuracy_summary(*pred_gold).first()
     assert summary["n_pairs"] == 5
-    assert summary["micro_pos"] == pytest.approx((4 + 4 + 1) / (5 + 6 + 2))
+    assert summary["micro_pos"] == pytest.approx((4 + 5 + 1) / (5 + 6 + 2))

@@ -7,7 +7,7 @@ from wortlaut.operators import segment
 
 TEXTS = [
     # made-up sentences exercising the split and cleanup rules
-    "1,3 16:24 765/90 65-87 c't Laissez-faire-Ansatz",
+    "2,7 09:15 12/34 3-4 d'accord Make-or-buy-Frage",
     "1.000 U.S.A Ende.Über z.B. ums\u00a0Leben CO₂-Preis Bus- sozio-ökonomische CDU/CSU Café geht’s $§$",
     'Am 31. Dezember kam Dr. Roth. "Gut!" Er ging z.B. heim.Dann nicht.',
     "",
@@ -35,7 +35,7 @@ def _by_text(docs, table, cols):
 def test_normalized_forms_follow_cleanup_rule(spark, docs):
     norm = segment.normalized_tokens(segment.pieces(docs))
     got = {t: [n for _, n in v] for t, v in _by_text(docs, norm, ["token_idx", "normalized"]).items()}
-    assert got[TEXTS[0]] == ["1,3", "16:24", "765/90", "65-87", "c't", "Laissez-faire-Ansatz"]
+    assert got[TEXTS[0]] == ["2,7", "09:15", "12/34", "3-4", "d'accord", "Make-or-buy-Frage"]
     assert got[TEXTS[1]] == ["1.000", "USA", "Ende", "Über", "z", "B", "ums", "Leben", "CO₂-Preis",
                              "Bus", "sozioökonomische", "CDUCSU", "Caf", "gehts"]
 
@@ -97,3 +97,24 @@ def test_store_token_spans_slice_back(spark, scale):
     assert bad.count() == 0
     norm = corpus.normalize_tokens(prepared).join(prepared.select("_id", "text"), "_id")
     assert norm.where((F.col("begin") > F.col("end")) | (F.col("normalized") == "")).count() == 0
+
+
+def test_long_runs_and_line_separators_are_removed(spark):
+    run = "=" * 100_000
+    words = [run + "x", "a" + run + "b", "y" + run, run, "Haus\u2028", "Haus\u2029", "Ha\u0085us", "Ende.\u2028"]
+    df = spark.createDataFrame([(w,) for w in words], "text string")
+    docs = segment.distinct_documents(df)
+    pieces = segment.pieces(docs)
+    got = _by_text(docs, segment.normalized_tokens(pieces), ["begin", "end", "normalized"])
+    assert got == {words[0]: [(100_000, 100_000, "x")], words[1]: [(0, 100_001, "ab")], words[2]: [(0, 0, "y")],
+                   words[4]: [(0, 3, "Haus")], words[5]: [(0, 3, "Haus")], words[6]: [(0, 4, "Haus")], words[7]: [(0, 3, "Ende")]}
+    tokens = _by_text(docs, segment.tokens(pieces), ["begin", "token"])
+    assert all(text[b:b + len(t)] == t for text, found in tokens.items() for b, t in found)
+
+
+def test_a_common_text_is_spread_over_salts(spark):
+    copies = spark.range(2000).selectExpr("cast(id as string) as _id", "'the same text' as text")
+    docs = segment.distinct_documents(copies)
+    assert docs.count() == segment.TEXT_SALTS
+    joined = segment.with_doc_key(copies).drop("text").join(docs, segment.DOC_KEY)
+    assert joined.count() == 2000

@@ -78,7 +78,7 @@ def millis_string_to_timestamp(millis: Column) -> Column:
 
 def millis_string_to_long(millis: Column) -> Column:
     """Digits-only millisecond string to bigint; anything else gives null."""
-    return F.when(millis.rlike("^[0-9]+$"), millis.try_cast("bigint"))
+    return F.when(millis.rlike("^[0-9]+\\z"), millis.try_cast("bigint"))
 
 
 def utc_date(ts: Column) -> Column:

@@ -21,13 +21,12 @@ from wortlaut.operators import evaluate as ev
 from wortlaut.operators import output, prepare
 from wortlaut.pipeline import AnnotationModel, AnnotationPipeline
 from wortlaut.schemas import SAVED_ARTICLE, SAVED_ARTICLE_WITH_SHARES
-from wortlaut.session import scratch_path
+from wortlaut.session import materialize, scratch_path
 from wortlaut.sources import sinks
 from wortlaut.sources.articles import read_articles_json, read_gold_json, read_store_articles
 from wortlaut.tables import read_table
 
 SAVE_LAYERS = ("pos", "lemma")
-TOKEN_LAYERS = ("normalized", "pos", "lemma")
 
 
 # -- building blocks -------------------------------------------------------
@@ -199,14 +198,15 @@ def annotate_with_saved_model_job(spark: SparkSession, tables_dir: str) -> DataF
     path = scratch_path(spark, "annotation-model")
     prepared = _prepared_store(spark, tables_dir)
     fit_model(prepared, read_table(spark, tables_dir, "treebank_tokens"), path=path)
-    return token_rows(AnnotationModel.load(spark, path).annotate(prepared, TOKEN_LAYERS))
+    annotated = AnnotationModel.load(spark, path).annotate(prepared)
+    return token_rows(materialize(annotated, "annotated-articles"))
 
 
 def fit_and_annotate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "annotation-model")
     prepared = _prepared_store(spark, tables_dir)
     model = fit_model(prepared, read_table(spark, tables_dir, "treebank_tokens"), path=path)
-    return token_rows(model.annotate(prepared, TOKEN_LAYERS))
+    return token_rows(materialize(model.annotate(prepared), "annotated-articles"))
 
 
 def export_tagged_articles_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ Design
 ------
 Annotation works on a flat *piece table* rather than on per-row arrays:
 
-* Each distinct text is annotated once.  Texts are keyed by two independent
-  hashes (``doc_hash``, ``doc_check``) and de-duplicated with one aggregation,
+* Copies of a text share their annotation.  Texts are keyed by two independent
+  hashes and a salt of the article id (``DOC_KEY``) and de-duplicated with one aggregation,
   which is also the only shuffle of the annotation path: every window below is
   partitioned by the same key and reuses that distribution.  Identical bodies
-  (re-crawls, repeated feed lines) cost nothing extra, and a text shared by a
-  third of all rows is still one task's worth of work.
+  (re-crawls, repeated feed lines) cost little extra, and a text shared by a
+  third of all rows is spread over the salts.
 * Offsets come from length-preserving rewrites: split characters (white space,
   U+00A0 and glued full stops) become spaces, ``regexp_extract_all`` cuts the
   text into pieces that carry their leading spaces, and a running sum of piece
@@ -33,7 +33,10 @@ from wortlaut.functions.text import (
     normalize_pattern,
 )
 
-DOC_KEY = ["doc_hash", "doc_check"]
+DOC_KEY = ["doc_hash", "doc_check", "doc_salt"]
+# A text shared by many articles is annotated at most this many times, each time for a part of
+# them, so that no task has to join all of its copies back.
+TEXT_SALTS = 32
 
 # Characters turned into spaces before cutting pieces.  Line feeds are kept
 # (as themselves) so that blank lines and list items can start sentences.
@@ -56,13 +59,14 @@ _BULLETS = "[-–—•*·]|[0-9]{1,3}[.)]|[a-z][)]"
 
 
 def with_doc_key(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add the two-hash text key that identifies a distinct text."""
+    """Add the text key: two hashes of the text, and a salt from the article's ``_id`` if any."""
     text = F.col(text_col)
-    return df.withColumn("doc_hash", F.xxhash64(text)).withColumn("doc_check", F.hash(text))
+    salt = F.pmod(F.xxhash64("_id"), F.lit(TEXT_SALTS)).cast("int") if "_id" in df.columns else F.lit(0)
+    return df.withColumns({"doc_hash": F.xxhash64(text), "doc_check": F.hash(text), "doc_salt": salt})
 
 
 def distinct_documents(articles: DataFrame, text_col: str = "text") -> DataFrame:
-    """One row per distinct non-null text: ``doc_hash, doc_check, text``.
+    """One row per text key and non-null text: ``doc_hash, doc_check, doc_salt, text``.
 
     The aggregation hash-partitions the rows by the text key; later windows and
     groupings on the key run without another exchange.
@@ -125,7 +129,7 @@ def pieces(docs: DataFrame, abbreviations: tuple[str, ...] = DEFAULT_ABBREVIATIO
     piece = F.ltrim(F.col("m"), F.lit(" \n"))
     lead = F.regexp_extract(piece, f"^[{_escape(EDGE_PUNCTUATION)}]*", 0)
     rest = F.substring(piece, F.length(lead) + 1, 1 << 30)
-    trail = F.regexp_extract(rest, f"[{_escape(EDGE_PUNCTUATION)}]*$", 0)
+    trail = F.regexp_extract(rest, f"[{_escape(EDGE_PUNCTUATION)}]*\\z", 0)
     n_tokens = (F.length(lead) + F.length(trail)
                 + F.when(F.length(rest) > F.length(trail), 1).otherwise(0))
     line_start = F.col("m").contains("\n")
@@ -153,18 +157,20 @@ def pieces(docs: DataFrame, abbreviations: tuple[str, ...] = DEFAULT_ABBREVIATIO
     # characters the cleanup removes at either edge of the piece; the normalized
     # token's span runs from the first to the last kept character.  Pieces made
     # only of always-kept letters (most words) skip the regular expressions.
-    plain = F.col("piece").rlike(f"^[{KEPT_LETTERS}]+$")
-    lead_removed = F.when(plain, F.lit(0)).otherwise(
-        F.length(F.regexp_extract("piece", f"^(?:{removed})*", 0)))
-    trail_removed = F.when(plain, F.lit(0)).otherwise(
-        F.length(F.regexp_extract("piece", f"(?:{removed})*$", 0)))
+    plain = F.col("piece").rlike(f"^[{KEPT_LETTERS}]+\\z")
+    # One pass marks removed characters; patterns that repeat alternatives would need a stack
+    # frame for each character of a long run.
+    mark = F.lit("\u0001")
+    marked = F.regexp_replace("piece", removed, "\u0001")
+    lead_removed = F.when(plain, F.lit(0)).otherwise(F.length("piece") - F.length(F.ltrim(marked, mark)))
+    trail_removed = F.when(plain, F.lit(0)).otherwise(F.length("piece") - F.length(F.rtrim(marked, mark)))
     begin = F.col("end") - F.length("piece") + 1
     return spans.select(
         *DOC_KEY, "piece_idx",
         begin.cast("int").alias("begin"),
         "end", "piece",
         F.when(plain, F.col("piece")).otherwise(
-            F.regexp_replace("piece", removed, "")).alias("normalized"),
+            F.translate(marked, "\u0001", "")).alias("normalized"),
         (begin + lead_removed).cast("int").alias("norm_begin"),
         (F.col("end") - trail_removed).cast("int").alias("norm_end"),
         F.sum(F.col("starts").cast("int")).over(running).cast("int").alias("sentence_idx"),
@@ -184,7 +190,7 @@ def tokens(piece_table: DataFrame) -> DataFrame:
     p = _escape(EDGE_PUNCTUATION)
     lead = F.regexp_extract("piece", f"^[{p}]*", 0)
     rest = F.substring("piece", F.length(lead) + 1, 1 << 30)
-    trail = F.regexp_extract(rest, f"[{p}]*$", 0)
+    trail = F.regexp_extract(rest, f"[{p}]*\\z", 0)
     core = F.substring(rest, 1, F.length(rest) - F.length(trail))
     parts = piece_table.select(
         *DOC_KEY, "sentence_idx", "begin", "tokens_before",

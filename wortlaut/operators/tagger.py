@@ -18,11 +18,10 @@ Training
     Iterative parameter mixing (McDonald, Hall and Mann, 2010): sentences are
     hashed into shards; each epoch, every shard runs one online perceptron pass
     from the current weights inside ``cogroup().applyInPandas`` and returns its
-    weight changes; Spark averages the changes over the shards.  The averaged
+    weight changes; Spark averages each feature's changes over the shards that changed it.  The averaged
     perceptron (Collins, 2002) is the mean of the mixed weights over epochs.
-    Shards receive only the weight rows of the features they contain, shards
-    are sized by a row bound, and the result depends on the shard count, not on
-    Spark's partitioning.  Each epoch's tables are checkpointed to cut lineage.
+    Shards receive only the weight rows of the features they contain, and the
+    result depends on the shard count, a parameter, not on Spark's partitioning.  Each epoch's tables are checkpointed to cut lineage.
 """
 
 from __future__ import annotations
@@ -40,13 +39,11 @@ from wortlaut.operators.joins import join_small
 from wortlaut.operators.lemmas import treebank_word_rows
 from wortlaut.session import materialize
 
-# Upper bound on the number of distinct tags a model may hold; tag lists are
-# collected to build the scoring expression, so they must stay small.
-MAX_TAGS = 500
 # Feature key shared by every word.
 BIAS = "b"
-# Training rows per shard; bounds the work and memory of one shard's pass.
-ROWS_PER_SHARD = 200_000
+# Sentences are trained in this many shards, whatever the size of the treebank: more shards
+# train in parallel, but each learns from fewer sentences at a time.
+DEFAULT_SHARDS = 8
 
 
 # Word shape: upper-case letters become X, lower-case x, digits d (other
@@ -109,7 +106,8 @@ def score(featured: DataFrame, keys: list[str], weights: DataFrame, tags: list[s
     exploded = (featured.select(*keys, *carry, F.explode("fkeys").alias("fkey"))
                 .where(F.col("fkey") != BIAS))
     vectors = weights.where(F.col("fkey") != BIAS).select("fkey", "vec")
-    joined = join_small(exploded, vectors, "fkey", "left", small_rows=weight_rows)
+    joined = join_small(exploded, vectors, "fkey", "left", small_rows=weight_rows,
+                        row_bytes=128 + 8 * len(tags))
     sums = [F.coalesce(F.sum(F.col("vec")[i]), F.lit(0.0)).alias(f"s{i}") for i in range(len(tags))]
     agg = joined.groupBy(*keys, *carry).agg(*sums, F.count("vec").alias("known"))
     scores = F.array(*[F.col(f"s{i}") + F.lit(float(bias[i])) for i in range(len(tags))])
@@ -176,7 +174,7 @@ def _online_pass_for(n_tags: int):
     return online_pass
 
 
-def train_pos_weights(treebank: DataFrame, epochs: int = 5, shards: int | None = None,
+def train_pos_weights(treebank: DataFrame, epochs: int = 5, shards: int = DEFAULT_SHARDS,
                       checkpoint: bool = True, extra_letters: str = "") -> tuple[DataFrame, list[str]]:
     """Learn averaged perceptron weights from a CoNLL-U table.
 
@@ -184,16 +182,10 @@ def train_pos_weights(treebank: DataFrame, epochs: int = 5, shards: int | None =
     is the sorted tag list that indexes every vector.
     """
     words = treebank_training_words(treebank, extra_letters)
-    tag_rows = words.select("upos").distinct().limit(MAX_TAGS + 1).collect()
-    tags = sorted(r["upos"] for r in tag_rows)
-    if len(tags) > MAX_TAGS:
-        raise ValueError(f"more than {MAX_TAGS} distinct tags")
+    tags = sorted(r["upos"] for r in words.select("upos").distinct().collect())
     n_tags = len(tags)
     tag_index = F.array_position(F.array(*[F.lit(t) for t in tags]), F.col("upos")) - 1
 
-    if shards is None:
-        n_rows = words.count()
-        shards = max(1, -(-n_rows // ROWS_PER_SHARD))
     featured = with_features(words, ["sent_id"], "tok_i", "word")
     train = featured.select(
         (F.pmod(F.xxhash64("sent_id"), F.lit(shards))).cast("int").alias("shard"),
@@ -221,7 +213,7 @@ def train_pos_weights(treebank: DataFrame, epochs: int = 5, shards: int | None =
                   .cogroup(shard_weights.groupBy("w_shard"))
                   .applyInPandas(run_shard, delta_schema))
         mixed = deltas.groupBy("fkey").agg(
-            *[(F.sum(F.col("delta")[i]) / F.lit(float(shards))).alias(f"d{i}") for i in range(n_tags)])
+            *[F.avg(F.col("delta")[i]).alias(f"d{i}") for i in range(n_tags)])
         mixed = mixed.select("fkey", F.array(*[F.col(f"d{i}") for i in range(n_tags)]).alias("delta"))
         joined = state.join(mixed, "fkey", "full_outer")
         vec = _plus(F.col("vec"), F.col("delta"))

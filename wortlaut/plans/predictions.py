@@ -69,8 +69,8 @@ FROM e GROUP BY news_site, month, tag
 def site_tag_profile_similarity(tagged: DataFrame, news: DataFrame) -> DataFrame:
     """Cosine similarity of the tag-share vectors of every two sites.
 
-    Sites are paired through a join on the tags they share; the tag set is
-    small and every site uses the common tags.
+    Sites are paired by a join on their tags.  Each site also gets a placeholder of share 0, so
+    that sites without a common tag meet, too, with similarity 0.
     """
     rows = _with_site(tagged, news).where(F.col("news_site").isNotNull() & F.col("pos").isNotNull())
     counts = (rows.select("news_site", F.explode("pos").alias("e"))
@@ -81,6 +81,8 @@ def site_tag_profile_similarity(tagged: DataFrame, news: DataFrame) -> DataFrame
                            (F.col("c") / site_total).alias("s"))
     norms = shares.groupBy("news_site").agg(
         F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("norm"), F.first("total").alias("n"))
+    shares = shares.select("news_site", "tag", "s").unionByName(
+        norms.select("news_site", F.lit("").alias("tag"), F.lit(0.0).alias("s")))
     a = shares.select(F.col("news_site").alias("site_a"), "tag", F.col("s").alias("sa"))
     b = shares.select(F.col("news_site").alias("site_b"), "tag", F.col("s").alias("sb"))
     dots = (a.join(b, "tag").where(F.col("site_a") < F.col("site_b"))
@@ -104,8 +106,10 @@ c AS (SELECT news_site, tag, count(*) AS c FROM e WHERE tag IS NOT NULL GROUP BY
 s AS (SELECT news_site, tag, c, sum(c) OVER (PARTITION BY news_site) AS total,
              c / sum(c) OVER (PARTITION BY news_site) AS s FROM c),
 nm AS (SELECT news_site, sqrt(sum(s * s)) AS norm, any_value(total) AS n FROM s GROUP BY news_site),
-d AS (SELECT a.news_site AS site_a, b.news_site AS site_b, sum(a.s * b.s) AS dot
-      FROM s a JOIN s b ON a.tag = b.tag AND a.news_site < b.news_site GROUP BY 1, 2)
+d AS (SELECT a.news_site AS site_a, b.news_site AS site_b,
+             coalesce((SELECT sum(x.s * y.s) FROM s x JOIN s y ON x.tag = y.tag
+                       WHERE x.news_site = a.news_site AND y.news_site = b.news_site), 0) AS dot
+      FROM nm a JOIN nm b ON a.news_site < b.news_site)
 SELECT d.site_a, d.site_b, d.dot / (na.norm * nb.norm) AS cosine, na.n::BIGINT AS n_a, nb.n::BIGINT AS n_b
 FROM d JOIN nm na ON na.news_site = d.site_a JOIN nm nb ON nb.news_site = d.site_b
 """

@@ -57,11 +57,10 @@ def span_integrity_check(tagged: DataFrame, gold: DataFrame) -> DataFrame:
     text_len = F.length("text")
     out_of_text = F.size(F.filter("pos", lambda e: (e["begin"] < 0) | (e["end"] < e["begin"])
                                   | (e["end"] >= text_len)))
-    begins = F.transform("pos", lambda e: e["begin"])
-    ends = F.transform("pos", lambda e: e["end"])
+    pos = F.col("pos")
     not_ascending = F.size(F.filter(
         F.sequence(F.lit(1), F.greatest(F.size("pos") - 1, F.lit(1))),
-        lambda i: (i < F.size("pos")) & (begins[i] <= ends[i - 1])))
+        lambda i: (i < F.size("pos")) & (F.get(pos, i)["begin"] <= F.get(pos, i - 1)["end"])))
     zipped = F.arrays_zip(F.col("pos").alias("p"), F.col("lemma").alias("l"))
     mismatch = F.size(F.filter(zipped, lambda z: z["l"].isNull() | z["p"].isNull()
                                | (z["l"]["beginToken"] != z["p"]["begin"])

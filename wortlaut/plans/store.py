@@ -75,7 +75,7 @@ def validate_store_articles(news: DataFrame) -> DataFrame:
     issues = F.array(
         F.when(parts[0].isNull() | parts[1].isNull() | parts[2].isNull(), F.lit("null_part")),
         F.when(parts[2] == F.lit(""), F.lit("empty_body")),
-        F.when(millis.isNull() | ~millis.rlike("^[0-9]+$"), F.lit("bad_crawl_time")),
+        F.when(millis.isNull() | ~millis.rlike("^[0-9]+\\z"), F.lit("bad_crawl_time")),
         F.when(not_nfc, F.lit("not_nfc")),
     )
     return (news.select(_oid().alias("_id"), F.explode(issues).alias("issue"))
@@ -87,9 +87,9 @@ def unicode_normalization_audit(news: DataFrame, treebank: DataFrame, gold: Data
     def audit(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
         stacked = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in columns
-        ])).alias("x")).where(F.col("x.v").isNotNull())
+        ])).alias("x"))
         return stacked.groupBy(F.col("x.column_name").alias("column_name")).agg(
-            F.count("*").alias("n_values"),
+            F.count("x.v").alias("n_values"),
             F.sum((~is_nfc(F.col("x.v"))).cast("long")).alias("n_not_nfc"),
             F.sum(F.col("x.v").contains(" ").cast("long")).alias("n_nbsp"),
         ).select(F.lit(table).alias("table_name"), "column_name", "n_values",

@@ -2,13 +2,12 @@
 
 Jobs never pick a machine-local folder on their own: intermediate tables and
 checkpoints go to the shared folder named by ``spark.checkpoint.dir``.  Only
-when that setting is missing (a laptop or a test) does :func:`ensure_checkpoint_dir`
+when that setting is missing and Spark runs on one machine does :func:`ensure_checkpoint_dir`
 make a private temporary folder and register it.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,6 +45,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="wortlaut-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -55,10 +56,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "wortlaut", f"{name}-{uuid.uuid4().hex}")
+    return f"{ensure_checkpoint_dir(spark)}/wortlaut/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

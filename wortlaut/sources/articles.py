@@ -56,15 +56,11 @@ def read_articles_json(spark: SparkSession, path: str, limit: int | None = None,
     """Read crawler JSON lines into flat articles with decoded crawl time.
 
     Columns: ``_id, crawl_time, long_url, title, intro, text, corrupt_record``
-    (plus ``news_site`` when ``keep_site``).  Malformed lines give a row whose
+    (plus ``news_site`` when ``keep_site``), one row per non-empty line.  Malformed lines give a row whose
     article columns are null and whose ``corrupt_record`` holds the line.
     """
-    raw = (spark.read.schema(FEED_ARTICLE)
-           .option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-           .option("recursiveFileLookup", "true")
-           .json(path))
-    flat = _flatten_feed(raw, [])
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).where("value <> ''")
+    flat = parse_article_lines(lines, "value").drop("value")
     if not keep_site:
         flat = flat.drop("news_site")
     return limit_articles(flat, limit)
