@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wortlaut.llm.words import Codebook, column_rows, hashed_sample, word_code
+from wortlaut.session import materialize
 
 TRAINING_ROWS = 16_000
 BEGINNING = 4  # letters
@@ -49,7 +50,7 @@ def _feature_sets(batches):
         split = (text or "").split()
         codes = np.unique(np.concatenate([words.codes(split), beginnings.codes(split)]))
         yield pa.RecordBatch.from_pydict({"toxic": pa.array([int(toxic)], pa.int32()),
-                                          "features": pa.array([codes.tobytes()], pa.binary())})
+                                          "features": pa.array([codes.view(np.int64)], pa.list_(pa.int64()))})
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> SeverityModel:
@@ -60,58 +61,71 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Severi
     """
     chosen = hashed_sample(labels.where("toxic is not null and doc_id is not null")
                            .groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id", rows)
-    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .select("text", "toxic").mapInArrow(_feature_sets, "toxic int, features binary").collect())
-    toxic = np.array([r.toxic for r in sample], dtype=bool)
-    sets = [np.frombuffer(r.features, dtype=np.uint64) for r in sample]
-    if not len(toxic) or toxic.all() or not toxic.any():
-        edge = 6.0 if not toxic.any() else -6.0
+    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+                         .mapInArrow(_feature_sets, "toxic int, features array<long>"), "toxicity-sample")
+    total, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if n_toxic in (0, total):
+        edge = -6.0 if n_toxic else 6.0
         return SeverityModel(np.empty(0, np.uint64), np.empty(0), edge + np.arange(GRADES - 1))
-    return _fit_ordinal(sets, toxic)
-
-
-def _fit_ordinal(sets: list[np.ndarray], toxic: np.ndarray, features: int = 4096,
-                 steps: int = 300, l2: float = 2e-4) -> SeverityModel:
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    codes, column = np.unique(np.concatenate(sets), return_inverse=True)
-    bad = np.bincount(column, toxic[row], len(codes))
-    good = np.bincount(column, ~toxic[row], len(codes))
-    odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((~toxic).sum() + 1))
-    telling = np.abs(odds) * np.sqrt(bad + good) * (bad + good >= 4)
-    kept = np.sort(np.argsort(-telling, kind="stable")[:features])
-    kept = kept[telling[kept] > 3]
-    place = np.full(len(codes), -1)
-    place[kept] = np.arange(len(kept))
-    inside = place[column] >= 0
-    row, column = row[inside], place[column][inside]
-
-    evidence = np.bincount(row, odds[kept][column] > 2, len(sets))
+    told = _telling_features(sample, total, n_toxic)
+    codes = np.array([r.feature for r in told], dtype=np.int64)
+    order = np.argsort(codes)
+    codes, odds = codes[order], np.array([r.odds for r in told])[order]
+
+    def known(batches):
+        for batch in batches:
+            found = [np.searchsorted(codes, np.intersect1d(f, codes)) for f in batch.column("features").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.int32()))],
+                                             names=["toxic", "places"])
+
+    rows = sample.mapInArrow(known, "toxic int, places array<int>").toPandas()
+    weights, thresholds = _fit_ordinal(list(rows["places"]), rows["toxic"].to_numpy(dtype=bool), odds)
+    return SeverityModel(codes.view(np.uint64), weights, thresholds)
+
+
+def _telling_features(sample: DataFrame, total: int, n_toxic: int, most: int = 4096) -> list:
+    """``feature, odds``: what tells toxic texts from others best, by log odds and frequency."""
+    counts = (sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+              .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).where("n >= 4"))
+    odds = (F.log((F.col("bad") + 0.5) / (n_toxic + 1))
+            - F.log((F.col("n") - F.col("bad") + 0.5) / (total - n_toxic + 1)))
+    telling = F.abs("odds") * F.sqrt("n")
+    return (counts.withColumn("odds", odds).where(telling > 3).orderBy(telling.desc(), "feature")
+            .select("feature", "odds").limit(most).collect())
+
+
+def _fit_ordinal(places: list[np.ndarray], toxic: np.ndarray, odds: np.ndarray,
+                 steps: int = 300, l2: float = 2e-4) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds by full-batch Adam; ``places`` has each text's features."""
+    row = np.repeat(np.arange(len(places)), [len(p) for p in places])
+    column = np.concatenate(places).astype(np.int64)
+    evidence = np.bincount(row, odds[column] > 2, len(places))
     cuts = np.quantile(evidence[toxic], np.arange(1, GRADES - 1) / (GRADES - 1))
     grade = np.where(toxic, 1 + np.searchsorted(cuts, evidence, side="left"), 0)
 
     above = grade[:, None] > np.arange(GRADES - 1)[None, :]
     share = np.clip(above.mean(0), 1e-3, 1 - 1e-3)
-    weights, thresholds = np.zeros(len(kept)), -np.log(share / (1 - share))
+    weights, thresholds = np.zeros(len(odds)), -np.log(share / (1 - share))
     params = np.concatenate([weights, thresholds])
     first, second = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, steps + 1):
-        weights, thresholds = params[:len(kept)], params[len(kept):]
-        score = np.bincount(row, weights[column], len(sets))
+        weights, thresholds = params[:len(odds)], params[len(odds):]
+        score = np.bincount(row, weights[column], len(places))
         # P(grade = k) is a difference of neighbouring cumulative probabilities
-        upper = np.column_stack([np.ones(len(sets)), _sigmoid(score[:, None] - thresholds), np.zeros(len(sets))])
+        upper = np.column_stack([np.ones(len(places)), _sigmoid(score[:, None] - thresholds), np.zeros(len(places))])
         slope = upper * (1 - upper)
-        at = np.arange(len(sets))
+        at = np.arange(len(places))
         chance = np.maximum(upper[at, grade] - upper[at, grade + 1], 1e-9)
         low, high = slope[at, grade] / chance, slope[at, grade + 1] / chance
         by_threshold = (np.bincount(grade, low, GRADES + 1)[1:GRADES]
                         - np.bincount(grade + 1, high, GRADES + 1)[1:GRADES])
-        gradient = np.concatenate([np.bincount(column, (high - low)[row], len(kept)), by_threshold]) / len(sets)
-        gradient[:len(kept)] += l2 * weights
+        gradient = np.concatenate([np.bincount(column, (high - low)[row], len(odds)), by_threshold]) / len(places)
+        gradient[:len(odds)] += l2 * weights
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient ** 2
         params = params - 0.1 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-9)
-        params[len(kept):] = np.maximum.accumulate(params[len(kept):])
-    return SeverityModel(codes[kept], params[:len(kept)], params[len(kept):])
+        params[len(odds):] = np.maximum.accumulate(params[len(odds):])
+    return params[:len(odds)], params[len(odds):]
 
 
 def _scorer(model: SeverityModel):
