@@ -20,6 +20,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wortlaut.llm.words import map_texts
+
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # What the public vocabulary was trained with: contractions, words, numbers, symbols, blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,7 +87,7 @@ def long_text_pieces(texts: DataFrame, chunk_chars: int = CHUNK_CHARS, overlap:
               .select("row_key", "at", F.substring("text", F.col("at") * chunk_chars + 1,
                                                    F.lit(chunk_chars + overlap)).alias("chunk")))
     chunks = chunks.repartition("row_key", "at")
-    edges = chunks.mapInArrow(_chunk_boundaries(chunk_chars, overlap),
+    edges = chunks.transform(map_texts, _chunk_boundaries(chunk_chars, overlap),
                               "row_key long, at int, chunk string, head array<int>, tail array<int>")
     order = Window.partitionBy("row_key").orderBy("at")
     begin = F.when(F.col("at") == 0, 0).otherwise(
@@ -114,12 +116,12 @@ def encode(docs: DataFrame, path: str | None = None, chunk_chars: int = CHUNK_CH
     short = docs.where(f"text is null or length(text) <= {chunk_chars}")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
     schema = f"{fields}, token_ids array<int>"
-    in_place = short.select(*others, "text").mapInArrow(_encode_column("text", "token_ids", path), schema)
+    in_place = short.select(*others, "text").transform(map_texts, _encode_column("text", "token_ids", path), schema)
 
     long = docs.where(f"length(text) > {chunk_chars}").withColumn(
         "row_key", F.xxhash64(*[F.col(c) for c in docs.columns]))
     pieces = long_text_pieces(long.select("row_key", "text").dropDuplicates(["row_key"]), chunk_chars, overlap)
-    ids = pieces.mapInArrow(_encode_column("piece", "ids", path), "row_key long, piece_no long, ids array<int>")
+    ids = pieces.transform(map_texts, _encode_column("piece", "ids", path), "row_key long, piece_no long, ids array<int>")
     joined = ids.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("piece_no", "ids"))).alias("all"))
     stitched = (long.select(*others, "row_key").join(joined, "row_key")
                 .select(*others, F.flatten("all.ids").alias("token_ids")))
@@ -140,7 +142,7 @@ def decode(tokens: DataFrame, path: str | None = None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [raw], names=[*names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema if f.name != "token_ids")
-    return tokens.mapInArrow(run, f"{fields}, decoded binary")
+    return tokens.transform(map_texts, run, f"{fields}, decoded binary")
 
 
 def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wortlaut.llm.words import SHINGLE_WORDS, Codebook, column_rows, windows
+from wortlaut.llm.words import Codebook, SHINGLE_WORDS, column_rows, map_texts, windows
 from wortlaut.operators.joins import join_small
 from wortlaut.session import materialize
 
@@ -119,7 +119,7 @@ def _known_bits(item_windows: DataFrame) -> np.ndarray:
         used = np.flatnonzero(packed)
         yield pa.RecordBatch.from_pydict({"word": pa.array(used, pa.int64()), "bits": pa.array(packed[used], pa.int64())})
 
-    merged = (item_windows.select("code").mapInArrow(run, "word long, bits long")
+    merged = (item_windows.select("code").transform(map_texts, run, "word long, bits long")
               .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())
     packed = np.zeros(FILTER_BITS // 64, dtype=np.int64)
     packed[merged["word"].to_numpy(dtype=np.int64)] = merged["bits"].to_numpy(dtype=np.int64)
@@ -137,11 +137,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     """
     items = benchmark.where("text is not null and item_id is not null").groupBy("text").agg(
         F.min("item_id").cast("long").alias("item_id"))
-    item_windows = materialize(items.select("item_id", "text").mapInArrow(
-        _window_rows("item_id", None), f"item_id long, {WINDOW_SCHEMA}"), "item-windows")
+    item_windows = materialize(items.select("item_id", "text").transform(
+        map_texts, _window_rows("item_id", None), f"item_id long, {WINDOW_SCHEMA}"), "item-windows")
     known = _known_bits(item_windows)
     doc_windows = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-                   .mapInArrow(_window_rows("doc_id", known), f"doc_id long, {WINDOW_SCHEMA}"))
+                   .transform(map_texts, _window_rows("doc_id", known), f"doc_id long, {WINDOW_SCHEMA}"))
     sizes = item_windows.groupBy("item_id").agg(F.count("*").alias("n_windows"))
     right = item_windows.select("item_id", F.col("at").alias("item_at"), "code", F.col("slots").alias("item_slots"))
     hits = doc_windows.join(right, "code").select(

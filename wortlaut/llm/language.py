@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wortlaut.llm.quality import held_out
-from wortlaut.llm.words import column_rows, hashed_sample
+from wortlaut.llm.words import column_rows, hashed_sample, map_texts
 
 TRAINING_ROWS = 2_000
 PIECE_BYTES = 6  # longest piece; keys hold up to 8 bytes
@@ -139,7 +139,7 @@ def fit(docs: DataFrame, vocabulary: str | None = None, rows: int = TRAINING_ROW
     labelled = docs.where("lang is not null and doc_id is not null and text is not null")
     chosen = hashed_sample(labelled.select("doc_id"), "doc_id", rows)
     counted = (labelled.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id", "left_semi")
-               .select("text", "lang").mapInArrow(_count_words, "lang string, word string, n long")
+               .select("text", "lang").transform(map_texts, _count_words, "lang string, word string, n long")
                .where("word <> ''").groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counted["lang"].unique())
     if not languages:
@@ -225,8 +225,8 @@ def identify(docs: DataFrame, model: LanguageModel, texts_at_once: int = 1000) -
                      pa.array([float(posterior[i]) if k else 0.0 for i, k in enumerate(known)], pa.float64())],
                     names=["doc_id", "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, lang_pred string, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(
+        map_texts, run, "doc_id long, lang_pred string, score double")
 
 
 def document_language(spark, tables_dir: str) -> DataFrame:

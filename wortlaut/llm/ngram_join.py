@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wortlaut.llm.words import Codebook, column_rows, shingle_set, word_code
+from wortlaut.llm.words import Codebook, column_rows, map_texts, shingle_set, word_code
 from wortlaut.operators.joins import join_small
 from wortlaut.session import materialize
 
@@ -214,8 +214,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     rows without a ``doc_id`` are left out.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    sketches = materialize(texts.mapInArrow(
-        _sketches, "doc_id long, size int, set_key binary, bands array<long>"), "sketches")
+    sketches = materialize(texts.transform(
+        map_texts, _sketches, "doc_id long, size int, set_key binary, bands array<long>"), "sketches")
     sets = materialize(sketches.groupBy("set_key").agg(
         F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.first("size").alias("size"),
         F.min_by("bands", "doc_id").alias("bands")), "shingle-sets")
@@ -225,8 +225,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     grouped = components(met).select(F.col("node").alias("set_id"), F.col("root").alias("component"))
     candidates = materialize(sets.select("set_id", "copies", "size").join(grouped, "set_id"), "candidates")
     wanted = candidates.select(F.col("set_id").alias("doc_id"))
-    shingles = materialize(join_small(texts, wanted, "doc_id", "left_semi", candidates.count()).mapInArrow(
-        _sets, "set_id long, shingles binary, hashes binary"), "candidate-shingles")
+    shingles = materialize(join_small(texts, wanted, "doc_id", "left_semi", candidates.count()).transform(
+        map_texts, _sets, "set_id long, shingles binary, hashes binary"), "candidate-shingles")
 
     cells = _cells(candidates, threshold).join(candidates.select("set_id", "copies"), "set_id").join(shingles, "set_id")
     found = materialize(cells.groupBy("component", "class", "step", "left", "right").applyInArrow(

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wortlaut.llm.words import column_rows, hashed_sample
+from wortlaut.llm.words import column_rows, hashed_sample, map_texts
 
 TRAINING_ROWS = 6_000
 PASS_SCORE = 0.3
@@ -82,7 +82,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qualit
     chosen = good.select("doc_id", F.lit(True).alias("good")).union(
         web.select("doc_id", F.lit(False).alias("good")))
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .select("text", "good").mapInArrow(_sampled_features, "good boolean, x binary").collect())
+              .select("text", "good").transform(map_texts, _sampled_features, "good boolean, x binary").collect())
     features = np.array([np.frombuffer(r.x, dtype=np.float32) for r in sample])
     is_good = np.array([r.good for r in sample], dtype=bool)
     if not is_good.any() or is_good.all():
@@ -129,8 +129,8 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
                 [batch.column("doc_id"), pa.array(p), pa.array((p >= PASS_SCORE).astype(np.int32))],
                 names=["doc_id", "score", "predicted"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, score double, predicted int")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(
+        map_texts, run, "doc_id long, score double, predicted int")
 
 
 def held_out() -> F.Column:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wortlaut.llm.words import Codebook, column_rows, hashed_sample, word_code
+from wortlaut.llm.words import Codebook, column_rows, hashed_sample, map_texts, word_code
 from wortlaut.session import materialize
 
 TRAINING_ROWS = 16_000
@@ -62,7 +62,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Severi
     chosen = hashed_sample(labels.where("toxic is not null and doc_id is not null")
                            .groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id", rows)
     sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-                         .mapInArrow(_feature_sets, "toxic int, features array<long>"), "toxicity-sample")
+                         .transform(map_texts, _feature_sets, "toxic int, features array<long>"), "toxicity-sample")
     total, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if n_toxic in (0, total):
         edge = -6.0 if n_toxic else 6.0
@@ -78,7 +78,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Severi
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.int32()))],
                                              names=["toxic", "places"])
 
-    rows = sample.mapInArrow(known, "toxic int, places array<int>").toPandas()
+    rows = sample.transform(map_texts, known, "toxic int, places array<int>").toPandas()
     weights, thresholds = _fit_ordinal(list(rows["places"]), rows["toxic"].to_numpy(dtype=bool), odds)
     return SeverityModel(codes.view(np.uint64), weights, thresholds)
 
@@ -166,8 +166,8 @@ def score(docs: DataFrame, model: SeverityModel) -> DataFrame:
                  pa.array((above >= 0.5).sum(1).astype(np.int32)), pa.array(above[:, 0] >= 0.5)],
                 names=["doc_id", "severity", "grade", "toxic"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, severity double, grade int, toxic boolean")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(
+        map_texts, run, "doc_id long, severity double, grade int, toxic boolean")
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -177,7 +177,7 @@ def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(scorer(batch.column("text").to_pylist())[:, 0] < 0.5))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.transform(map_texts, run, docs.schema)
 
 
 def toxic_severity(spark, tables_dir: str) -> DataFrame:

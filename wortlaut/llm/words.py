@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
+BATCH_BYTES = 4 << 20
 
 
 class Codebook(dict):
@@ -61,6 +62,16 @@ def column_rows(batches, *names: str) -> Iterator[tuple]:
         yield from zip(*(batch.column(n).to_pylist() for n in names))
 
 
+def map_texts(df: DataFrame, function, schema) -> DataFrame:
+    """``df.mapInArrow`` with batches bounded by bytes, for texts of very different lengths.
+
+    Spark's own bound counts rows, and thousands of long texts would fill a task's memory.  The
+    bound is a setting of the session and stays in force for it.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df.mapInArrow(function, schema)
+
+
 def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """At most ``rows`` rows with the smallest key hashes: a random but repeatable choice."""
     return df.orderBy(F.xxhash64(key), key).limit(rows)
