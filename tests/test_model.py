@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
@@ -52,13 +53,13 @@ def test_saved_model_gives_same_output(spark, treebank, articles, scratch):
     model = AnnotationPipeline(treebank, epochs=2).fit(articles)
     model.save(path)
     model.save(path)
-    loaded = AnnotationModel.load(spark, path)
+    loaded = AnnotationModel.read_from(spark, path)
     assert loaded.tags == model.tags
     a = model.annotate(articles, ("pos", "lemma")).select("_id", "pos", "lemma").collect()
     b = loaded.annotate(articles, ("pos", "lemma")).select("_id", "pos", "lemma").collect()
     assert sorted(a) == sorted(b)
     loaded.save(path)
-    assert AnnotationModel.load(spark, path).weights.count() == model.weights.count()
+    assert AnnotationModel.read_from(spark, path).weights.count() == model.weights.count()
 
 
 def test_tagger_beats_commonest_tag_on_held_out_sentences(spark):
@@ -90,3 +91,12 @@ def test_weights_do_not_depend_on_partitioning(spark):
     assert len(few_rows) == len(many_rows)
     for (ka, va), (kb, vb) in zip(few_rows, many_rows):
         assert ka == kb and all(abs(x - y) < 1e-9 for x, y in zip(va, vb))
+
+
+def test_model_is_saved_as_a_pipeline_stage(spark, treebank, articles, scratch):
+    model = AnnotationPipeline(treebank, epochs=1).fit(articles)
+    path = f"{scratch}/pipeline"
+    PipelineModel([model]).write().overwrite().save(path)
+    stage = PipelineModel.load(path).stages[0]
+    assert isinstance(stage, AnnotationModel) and stage.tags == model.tags
+    assert stage.dictionary.count() == model.dictionary.count()

@@ -61,10 +61,28 @@ def test_saved_model_builds_all_six_layers(spark, sf001):
     articles = spark.createDataFrame([("a", "Der Hund. Die Katze!"), ("b", "")], "_id string, text string")
     path = scratch_path(spark, "model")
     AnnotationPipeline(words, epochs=1, shards=3).fit(articles).save(path)
-    model = AnnotationModel.load(spark, path)
+    model = AnnotationModel.read_from(spark, path)
     assert model.shards == 3
     row = {r._id: r for r in model.annotate(articles).collect()}["a"]
     results = {layer: [a["result"] for a in row[layer]] for layer in ("document", "sentence", "token", "normalized")}
     assert results == {"document": ["Der Hund. Die Katze!"], "sentence": ["Der Hund.", "Die Katze!"],
                        "token": ["Der", "Hund", ".", "Die", "Katze", "!"], "normalized": ["Der", "Hund", "Die", "Katze"]}
     assert len(row["pos"]) == len(row["lemma"]) == 4
+
+
+def test_near_duplicates_pair_every_copy(spark):
+    body = " ".join(f"wort{i}" for i in range(60))
+    texts = {"a": body, "b": body, "c": body + " nachtrag", "d": "zu kurz", "e": "zu kurz", "f": None}
+    news = spark.createDataFrame([((i,), t) for i, t in texts.items()], "_id struct<`$oid`:string>, text string")
+    got = {(r.id_a, r.id_b): r.jaccard for r in store.near_duplicate_articles(news).collect()}
+    assert got == {("a", "b"): 1.0, ("a", "c"): 56 / 57, ("b", "c"): 56 / 57}
+
+
+def test_majority_tags_count_words_behind_emoji(spark):
+    treebank = spark.createDataFrame(
+        [("s1", "1", "Haus", "NOUN"), ("s1", "2", "geht", "VERB"), ("s1", "3", "Tür", "NOUN")],
+        "sent_id string, token_id string, form string, upos string")
+    gold = spark.createDataFrame(
+        [("😀 Haus geht neu", [(2, 5, "NOUN"), (7, 10, "VERB"), (12, 14, "ADJ")]), ("leer", None)],
+        "text string, pos array<struct<begin:int,end:int,tag:string>>")
+    assert scoring.majority_tag_baseline(treebank, gold).first() == (3, 2, 2 / 3)

@@ -81,7 +81,7 @@ def annotate_article_files(spark: SparkSession, source: str, destination: str,
     """
     articles = read_articles_json(spark, source, limit).drop("corrupt_record")
     prepared = prepare.prepare_articles(articles)
-    model = (AnnotationModel.load(spark, model_path) if model_path
+    model = (AnnotationModel.read_from(spark, model_path) if model_path
              else fit_model(prepared, treebank, epochs))
     sinks.write_articles_json(annotate_for_saving(model, prepared), destination)
     return sinks.read_articles_json_back(spark, destination, SAVED_ARTICLE_WITH_SHARES)
@@ -96,7 +96,7 @@ def annotate_store_articles(spark: SparkSession, source: str, target: str, treeb
     """Store job: read the collection, annotate, upsert saved articles into ``target`` by id."""
     articles = store_to_flat(read_store_articles(spark, source, source_format, source_options, limit))
     prepared = prepare.prepare_articles(articles)
-    model = (AnnotationModel.load(spark, model_path) if model_path
+    model = (AnnotationModel.read_from(spark, model_path) if model_path
              else fit_model(prepared, treebank, epochs, None))
     saved = annotate_for_saving(model, prepared)
     sinks.merge_by_id(spark, saved, target, "_id", format=target_format, options=target_options)
@@ -110,7 +110,7 @@ def evaluate_saved_model(spark: SparkSession, source: str, gold_path: str, model
     """
     articles = read_articles_json(spark, source).drop("corrupt_record")
     prepared = prepare.prepare_articles(articles)
-    model = AnnotationModel.load(spark, model_path)
+    model = AnnotationModel.read_from(spark, model_path)
     saved = annotate_for_saving(model, prepared)
     gold = read_gold_json(spark, gold_path)
     return ev.score_against_gold(saved, gold, tags)
@@ -186,7 +186,7 @@ def fit_annotation_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "annotation-model")
     fit_model(_prepared_store(spark, tables_dir), read_table(spark, tables_dir, "treebank_tokens"),
               path=path)
-    loaded = AnnotationModel.load(spark, path)
+    loaded = AnnotationModel.read_from(spark, path)
     weights = loaded.weights.select(F.lit("4_pos").alias("stage"), F.col("fkey").alias("key"),
                                     F.size("vec").cast("long").alias("value"))
     lemmas = loaded.dictionary.select(F.lit("5_lemmatizer").alias("stage"), F.col("form").alias("key"),
@@ -198,7 +198,7 @@ def annotate_with_saved_model_job(spark: SparkSession, tables_dir: str) -> DataF
     path = scratch_path(spark, "annotation-model")
     prepared = _prepared_store(spark, tables_dir)
     fit_model(prepared, read_table(spark, tables_dir, "treebank_tokens"), path=path)
-    annotated = AnnotationModel.load(spark, path).annotate(prepared)
+    annotated = AnnotationModel.read_from(spark, path).annotate(prepared)
     return token_rows(materialize(annotated, "annotated-articles"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wortlaut.functions.text import month_of, utc_date
+from wortlaut.session import materialize
 from wortlaut.tables import read_table
 
 
@@ -224,11 +225,12 @@ def tfidf_keywords_per_article(tagged: DataFrame, k: int = 5) -> DataFrame:
         "_id", "lemma",
         F.size(F.filter("lemma", lambda e: e["result"].isNotNull())).alias("doc_len"))
     n_docs = docs.count()
-    terms = (docs.select("_id", "doc_len", F.explode("lemma").alias("e"))
-             .where(F.col("e.result").isNotNull())
-             .groupBy("_id", F.col("e.result").alias("term"))
-             .agg(F.count("*").alias("c"), F.first("doc_len").alias("doc_len")))
-    df = terms.groupBy("term").agg(F.count("*").alias("df"))
+    terms = materialize(docs.select("_id", "doc_len", F.explode("lemma").alias("e"))
+                        .where(F.col("e.result").isNotNull())
+                        .groupBy("_id", F.col("e.result").alias("term"))
+                        .agg(F.count("*").alias("c"), F.first("doc_len").alias("doc_len")), "article-terms")
+    # Both sides are stored, so that adaptive execution can split the join at a common lemma.
+    df = materialize(terms.groupBy("term").agg(F.count("*").alias("df")), "term-articles")
     scored = terms.join(df, "term").select(
         "_id", "term",
         ((F.col("c") / F.col("doc_len")) * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("score"))
@@ -262,11 +264,13 @@ def lemma_cooccurrence_pmi(tagged: DataFrame, min_docs: int = 5,
     docs = tagged.where(F.col("pos").isNotNull() & F.col("lemma").isNotNull())
     n_docs = docs.count()
     zipped = F.arrays_zip(F.col("pos").alias("p"), F.col("lemma").alias("l"))
-    terms = (docs.select("_id", F.explode(zipped).alias("z"))
-             .where(F.col("z.p").isNotNull() & F.col("z.l").isNotNull()
-                    & F.col("z.p.tag").isin(list(tags)) & F.col("z.l.result").isNotNull())
-             .select("_id", F.col("z.l.result").alias("term")).distinct())
-    df = terms.groupBy("term").agg(F.count("*").alias("df")).where(F.col("df") >= min_docs)
+    terms = materialize(docs.select("_id", F.explode(zipped).alias("z"))
+                        .where(F.col("z.p").isNotNull() & F.col("z.l").isNotNull()
+                               & F.col("z.p.tag").isin(list(tags)) & F.col("z.l.result").isNotNull())
+                        .select("_id", F.col("z.l.result").alias("term")).distinct(), "article-terms")
+    # Both sides are stored, so that adaptive execution can split the join at a common lemma.
+    df = materialize(terms.groupBy("term").agg(F.count("*").alias("df")).where(F.col("df") >= min_docs),
+                     "term-articles")
     frequent = terms.join(df, "term")
     a = frequent.select("_id", F.col("term").alias("lemma_a"), F.col("df").alias("df_a"))
     b = frequent.select("_id", F.col("term").alias("lemma_b"), F.col("df").alias("df_b"))

@@ -83,7 +83,11 @@ def span_integrity_check(tagged: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def majority_tag_baseline(treebank: DataFrame, gold: DataFrame) -> DataFrame:
-    """``n_words, n_correct, accuracy`` of a most-frequent-tag-per-form tagger on gold words."""
+    """``n_words, n_correct, accuracy`` of a most-frequent-tag-per-form tagger on gold words.
+
+    Words are cut from the text in a fixed-width encoding, where an offset is found without
+    reading what precedes it, and counted by form and tag before the lexicon is joined.
+    """
     words = treebank_word_rows(treebank).where(F.col("upos") != "_")
     pairs = words.groupBy("form", "upos").count()
     best = F.min(F.struct((-F.col("count")).alias("neg"), F.col("upos").alias("upos")))
@@ -93,14 +97,15 @@ def majority_tag_baseline(treebank: DataFrame, gold: DataFrame) -> DataFrame:
                .collect()[0]["m"])
     fallback = overall["upos"] if overall is not None else None
     entries = (gold.where(F.col("pos").isNotNull())
-               .select("text", F.explode("pos").alias("e"))
-               .select(F.expr("substring(text, e.begin + 1, e.end - e.begin + 1)").alias("form"),
-                       F.col("e.tag").alias("tag")))
+               .select(F.encode("text", "UTF-32").alias("wide"), F.explode("pos").alias("e"))
+               .select(F.expr("decode(substring(wide, 4 * e.begin + 1, 4 * (e.end - e.begin + 1)), 'UTF-32')")
+                       .alias("form"), F.col("e.tag").alias("tag"))
+               .groupBy("form", "tag").agg(F.count("*").alias("n")))
     guessed = entries.join(lexicon, "form", "left").select(
-        "tag", F.coalesce(F.col("guess"), F.lit(fallback)).alias("guess"))
+        "n", "tag", F.coalesce(F.col("guess"), F.lit(fallback)).alias("guess"))
     return guessed.agg(
-        F.count("*").alias("n_words"),
-        F.sum(F.coalesce((F.col("guess") == F.col("tag")).cast("long"), F.lit(0))).alias("n_correct"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_words"),
+        F.sum(F.when(F.col("guess") == F.col("tag"), F.col("n"))).alias("n_correct"),
     ).select("n_words", F.coalesce(F.col("n_correct"), F.lit(0)).cast("long").alias("n_correct"),
              F.when(F.col("n_words") > 0, F.col("n_correct") / F.col("n_words")).alias("accuracy"))
 

@@ -13,6 +13,7 @@ from wortlaut.functions.text import (
 )
 from wortlaut.functions.unicode import is_nfc
 from wortlaut.operators import prepare
+from wortlaut.session import materialize
 from wortlaut.sources.articles import read_store_articles
 from wortlaut.tables import read_table
 
@@ -152,14 +153,16 @@ def exact_duplicate_texts(news: DataFrame) -> DataFrame:
     """``_id, group_id, group_size`` for articles whose composed text is shared.
 
     Texts are grouped by two independent hashes plus their length; the group
-    table has one row per shared text and is joined back to its members.
+    table has one row per shared text and is joined back to its members.  It is
+    written first, so that adaptive execution can split the copies of a common text.
     """
     prepared = prepare_articles(news).select(
         "_id", F.xxhash64("text").alias("h1"), F.hash("text").alias("h2"), F.length("text").alias("len"))
     groups = (prepared.groupBy("h1", "h2", "len")
               .agg(F.min("_id").alias("group_id"), F.count("*").alias("group_size"))
               .where(F.col("group_size") > 1))
-    return prepared.join(groups, ["h1", "h2", "len"]).select("_id", "group_id", "group_size")
+    return (prepared.join(materialize(groups, "shared-texts"), ["h1", "h2", "len"])
+            .select("_id", "group_id", "group_size"))
 
 
 EXACT_DUPLICATE_TEXTS_SQL = """
@@ -192,28 +195,41 @@ def near_duplicate_articles(news: DataFrame, threshold: float = 0.8, bands: int
     A pair at jaccard 0.8 is missed with probability (1 - 0.8 ** 2) ** 10, about
     4e-5.  Every candidate is scored exactly on its shingle sets, so no pair
     below the threshold is returned.
+
+    Each distinct body is compared once; only the resulting pairs of bodies are
+    expanded to the articles that share them.
     """
-    bodies = news.where(F.col("text").isNotNull()).select(_oid().alias("_id"), "text")
-    shingled = word_shingles(bodies, "_id")
-    hashed = shingled.select("_id", F.transform("shingles", lambda s: F.xxhash64(s)).alias("h"))
+    articles = news.where(F.col("text").isNotNull()).select(
+        _oid().alias("_id"), F.sha2("text", 256).alias("body"), "text")
+    shingled = materialize(word_shingles(articles.groupBy("body").agg(F.first("text").alias("text")), "body"),
+                           "body-shingles")
+    hashed = shingled.select("body", F.transform("shingles", lambda s: F.xxhash64(s)).alias("h"))
     minima = [F.array_min(F.transform("h", _seeded_hash(i))) for i in range(bands * rows_per_band)]
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*minima[b * rows_per_band:(b + 1) * rows_per_band]).alias("key"))
         for b in range(bands)])
-    banded = hashed.select("_id", F.explode(band_keys).alias("k")).select(
-        "_id", F.col("k.band").alias("band"), F.col("k.key").alias("key"))
-    a = banded.select(F.col("_id").alias("id_a"), "band", "key")
-    b = banded.select(F.col("_id").alias("id_b"), "band", "key")
-    candidates = (a.join(b, ["band", "key"]).where(F.col("id_a") < F.col("id_b"))
-                  .select("id_a", "id_b").distinct())
-    sa = shingled.select(F.col("_id").alias("id_a"), F.col("shingles").alias("sa"))
-    sb = shingled.select(F.col("_id").alias("id_b"), F.col("shingles").alias("sb"))
-    scored = candidates.join(sa, "id_a").join(sb, "id_b").select(
-        "id_a", "id_b",
+    banded = hashed.select("body", F.explode(band_keys).alias("k")).select(
+        "body", F.col("k.band").alias("band"), F.col("k.key").alias("key"))
+    a = banded.select(F.col("body").alias("body_a"), "band", "key")
+    b = banded.select(F.col("body").alias("body_b"), "band", "key")
+    candidates = (a.join(b, ["band", "key"]).where(F.col("body_a") < F.col("body_b"))
+                  .select("body_a", "body_b").distinct())
+    sa = shingled.select(F.col("body").alias("body_a"), F.col("shingles").alias("sa"))
+    sb = shingled.select(F.col("body").alias("body_b"), F.col("shingles").alias("sb"))
+    scored = candidates.join(sa, "body_a").join(sb, "body_b").select(
+        "body_a", "body_b",
         (F.size(F.array_intersect("sa", "sb"))
-         / F.size(F.array_union("sa", "sb"))).alias("jaccard"))
-    return scored.where(F.col("jaccard") >= threshold)
+         / F.size(F.array_union("sa", "sb"))).alias("jaccard")).where(F.col("jaccard") >= threshold)
+    same_body = shingled.select(F.col("body").alias("body_a"), F.col("body").alias("body_b"),
+                                F.lit(1.0).alias("jaccard"))
+    ids = articles.select("_id", "body").distinct()
+    met = (scored.union(same_body)
+           .join(ids.select(F.col("_id").alias("one"), F.col("body").alias("body_a")), "body_a")
+           .join(ids.select(F.col("_id").alias("other"), F.col("body").alias("body_b")), "body_b")
+           .where((F.col("body_a") != F.col("body_b")) | (F.col("one") < F.col("other")))
+           .where(F.col("one") != F.col("other")))
+    return met.select(F.least("one", "other").alias("id_a"), F.greatest("one", "other").alias("id_b"), "jaccard")
 
 
 def stratified_annotation_sample(news: DataFrame, gold: DataFrame, per_site: int = 5,
