@@ -30,7 +30,7 @@ THRESHOLD = 0.8
 BANDS, BAND_HASHES = 48, 7  # a pair at the threshold is missed once in 80,000 times
 COMPARED, STEP = 128, 32  # MinHash values compared per pair, and how many at a time
 TOLERANCE = 1e-6
-BLOCK_SETS = 256
+BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 20  # mean size of a block: whichever is reached first
 ALONE, LEFT, RIGHT = 0, 1, 2  # part of a block in its cell
 
 _RANDOM = np.random.default_rng(20_240_501)
@@ -177,7 +177,7 @@ def _cells(sets: DataFrame, threshold: float) -> DataFrame:
     """
     classed = sets.withColumn("size_class", F.floor(F.log("size") / -math.log(threshold) + 1e-9).cast("int"))
     counts = classed.groupBy("component", "size_class").agg(
-        F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     by_class = Window.partitionBy("component").orderBy("size_class")
     for name, step in (("above", 1), ("below", -1)):
         counts = counts.withColumn(name, F.coalesce(F.sum("blocks").over(by_class.rangeBetween(step, step)), F.lit(0)))
