@@ -7,8 +7,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
+from wortlaut import jobs
 from wortlaut.pipeline import AnnotationModel, AnnotationPipeline
 from wortlaut.plans.treebank import tagger_holdout_accuracy
+from wortlaut.sources import sinks
 from wortlaut.tables import read_table
 
 # A made-up labelled treebank of four short sentences.
@@ -100,3 +102,35 @@ def test_model_is_saved_as_a_pipeline_stage(spark, treebank, articles, scratch):
     stage = PipelineModel.load(path).stages[0]
     assert isinstance(stage, AnnotationModel) and stage.tags == model.tags
     assert stage.dictionary.count() == model.dictionary.count()
+
+
+def test_refresh_annotates_only_new_and_changed_articles(spark, treebank, scratch):
+    def prepared(**texts):
+        return spark.createDataFrame([(k, f"https://site.example/{k}", None, t) for k, t in texts.items()],
+                                     "_id string, long_url string, crawl_time timestamp, text string")
+
+    first = prepared(same="Der Hund bellt", changed="Die Katze schläft", gone="Ein Hund")
+    model = AnnotationPipeline(treebank, epochs=2).fit(first)
+    sinks.merge_by_id(spark, jobs.annotate_for_saving(model, first), scratch)
+    before = {r["_id"]: r for r in sinks.read_collection(spark, scratch).collect()}
+    now = prepared(same="Der Hund bellt", changed="Die Katze bellt", new="Der Hund", empty="...")
+    assert {r["_id"] for r in jobs.refresh_annotations(model, now, scratch).collect()} == {"changed", "new", "empty"}
+    after = {r["_id"]: r for r in sinks.read_collection(spark, scratch).collect()}
+    assert after["same"] == before["same"] and after["gone"] == before["gone"]
+    assert [e["result"] for e in after["changed"]["lemma"]] == ["der", "Katze", "bellen"]
+    assert [e["tag"] for e in after["new"]["pos"]] == ["DET", "NOUN"] and after["empty"]["pos"] == []
+    assert jobs.refresh_annotations(model, now, scratch).count() == 0
+
+
+def test_exported_corpus_is_conllu(spark, treebank, articles, scratch):
+    model = AnnotationPipeline(treebank, epochs=3).fit(articles)
+    path = os.path.join(scratch, "corpus")
+    rows = [tuple(r) for r in jobs.export_annotated_corpus(model, articles, path).orderBy("_id", "token_idx").collect()]
+    assert rows[:6] == [
+        ("x", 0, 1, 1, "Der", "der", "DET"), ("x", 1, 1, 2, "Hund", "Hund", "NOUN"), ("x", 2, 1, 3, "schläft", "schlafen", "VERB"),
+        ("x", 3, 2, 1, "Die", "der", "DET"), ("x", 4, 2, 2, "Katze", "Katze", "NOUN"), ("x", 5, 2, 3, "bellt", "bellen", "VERB")]
+    assert len(rows) == 12
+    files = [open(os.path.join(path, f), encoding="utf-8").read() for f in os.listdir(path) if f.endswith(".txt")]
+    empty = "\t_" * 6
+    assert sum(f"# sent_id = x-s2\n1\tDie\tder\tDET{empty}\n2\tKatze\tKatze\tNOUN{empty}\n3\tbellt\tbellen\tVERB{empty}\n\n" in f
+               for f in files) == 1

@@ -10,7 +10,7 @@ from tests.conftest import tables
 from tests.oracle import compare, duckdb_rows
 from wortlaut import jobs
 from wortlaut.operators import output
-from wortlaut.plans import corpus, feed, predictions, scoring, store, treebank
+from wortlaut.plans import corpus, feed, predictions, revisions, scoring, store, terms, treebank
 
 CASES = [
     (predictions.corpus_tag_distribution_job, predictions.CORPUS_TAG_DISTRIBUTION_SQL),
@@ -57,6 +57,8 @@ CASES = [
     (store.validate_store_articles_job, store.VALIDATE_STORE_ARTICLES_SQL),
     (store.unicode_normalization_audit_job, store.UNICODE_NORMALIZATION_AUDIT_SQL),
     (jobs.pos_tag_shares_job, output.POS_TAG_SHARES_SQL),
+    (revisions.article_revision_history_job, revisions.ARTICLE_REVISION_HISTORY_SQL),
+    (terms.multiword_terms_job, terms.MULTIWORD_TERMS_SQL),
 ]
 
 

@@ -1,6 +1,6 @@
 """Reports on small made-up tables, with results worked out by hand."""
 
-from wortlaut.plans import corpus, predictions, scoring, store
+from wortlaut.plans import alignment, corpus, predictions, revisions, scoring, store, terms
 
 ARTICLE = ("_id struct<`$oid`:string>, crawl_time struct<`$date`:struct<`$numberLong`:string>>, long_url string, "
            "news_site string, title string, intro string, text string")
@@ -86,3 +86,48 @@ def test_majority_tags_count_words_behind_emoji(spark):
         [("😀 Haus geht neu", [(2, 5, "NOUN"), (7, 10, "VERB"), (12, 14, "ADJ")]), ("leer", None)],
         "text string, pos array<struct<begin:int,end:int,tag:string>>")
     assert scoring.majority_tag_baseline(treebank, gold).first() == (3, 2, 2 / 3)
+
+
+def test_revisions_compare_each_version_with_the_one_before(spark):
+    # three crawls of one story, the first without a readable time, and a story crawled once
+    rows = [(("b",), ((JANUARY,),), "https://site.example/s?utm_source=x", "x", "Titel", None, "eins zwei zwei drei"),
+            (("a",), None, "https://site.example/s", "x", "Titel", None, "eins zwei"),
+            (("c",), ((FEBRUARY,),), "https://site.example/s", "x", "Neu", "", "drei zwei\u00a0eins zwei"),
+            (("d",), ((MARCH,),), "https://site.example/other", "x", "Titel", None, "eins")]
+    got = {tuple(r) for r in revisions.article_revision_history(spark.createDataFrame(rows, ARTICLE)).collect()}
+    url = "https://site.example/s"
+    assert got == {(url, 2, "b", "a", None, False, False, True, 2, 0),
+                   (url, 3, "c", "b", (int(FEBRUARY) - int(JANUARY)) // 1000, True, True, True, 0, 0)}
+
+
+def tagged_words(key, text, tags):
+    """A stored prediction whose entries are the words of ``text``, each its own lemma."""
+    pos, lemma, begin = [], [], 0
+    for word, tag in zip(text.split(" "), tags):
+        end = begin + len(word.rstrip(",")) - 1
+        pos.append((begin, end, tag))
+        lemma.append((begin, end, word.rstrip(",")))
+        begin += len(word) + 1
+    return key, None, None, text, pos, lemma
+
+
+def test_terms_end_at_punctuation_and_other_tags(spark):
+    stored = spark.createDataFrame([
+        tagged_words("a", "rote alte Haus Tür kleine Anna", ["ADJ", "ADJ", "NOUN", "NOUN", "ADJ", "PROPN"]),
+        tagged_words("b", "😀 Haus, Tür kleine Anna geht kleine Anna", ["X", "NOUN", "NOUN", "ADJ", "PROPN", "VERB", "ADJ", "PROPN"]),
+        tagged_words("c", "rote alte", ["ADJ", "ADJ"]), ("d", None, None, "x", None, [])], SAVED)
+    got = {tuple(r) for r in terms.multiword_terms(stored).collect()}
+    assert got == {("rote alte Haus Tür", 1, 1), ("kleine Anna", 3, 2)}
+
+
+def test_alignment_finds_the_first_disagreement(spark):
+    prepared = spark.createDataFrame([("a", "Der „Hund“ bellt laut"), ("b", "...")], "_id string, text string")
+    gold = spark.createDataFrame([
+        ("a", "Der „Hund“ bellt laut", [(0, 2, "DET"), (4, 9, "NOUN"), (11, 15, "VERB"), (17, 20, "ADV")]),
+        ("a", "Der „Hund“ bellt laut", [(0, 2, "DET"), (4, 15, "NOUN")]), ("a", "Der", [(0, 2, "DET")]), ("a", "Der", [(0, 9, "DET")]),
+        ("b", "...", []), ("b", None, None), ("elsewhere", "Der", [(0, 2, "DET")])],
+        "_id string, text string, pos array<struct<begin:int,end:int,tag:string>>")
+    got = sorted((tuple(r) for r in alignment.annotation_layer_alignment(prepared, gold).collect()), key=repr)
+    assert got == sorted([
+        ("a", 4, 4, None, None, None, None, None), ("a", 4, 2, 1, "Hund", 5, "„Hund“ bellt", 4),
+        ("a", 4, 1, 1, "Hund", 5, None, None), ("a", 4, 1, 0, "Der", 0, None, 0), ("b", 0, 0, None, None, None, None, None)], key=repr)

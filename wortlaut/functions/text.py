@@ -101,6 +101,24 @@ def story_url(url: Column) -> Column:
     return F.substring_index(url, "?", 1)
 
 
+# A maximal run of characters other than split white space.
+WORD = "[^ \\t\\n\\r\\f\\x{000B}\\x{00A0}]+"
+
+
 def word_count(text: Column) -> Column:
-    """Number of maximal runs of characters other than split white space."""
-    return F.regexp_count(text, F.lit(f"[^ \\t\\n\\r\\f\\x{{000B}}\\x{{00A0}}]+"))
+    """Number of words between split white space."""
+    return F.regexp_count(text, F.lit(WORD))
+
+
+def fixed_width(text: Column) -> Column:
+    """Text in four bytes a character, where an offset is found without reading what precedes it."""
+    return F.encode(text, "UTF-32")
+
+
+def cut(wide: Column, begin: Column, end: Column) -> Column:
+    """Characters ``begin`` to ``end`` (from 0, inclusive) of a :func:`fixed_width` text.
+
+    Null for a span that is empty, unknown or not inside the text.
+    """
+    inside = (begin >= 0) & (end >= begin) & (4 * end < F.octet_length(wide))
+    return F.when(inside, F.decode(F.substring(wide, 4 * begin + 1, 4 * (end - begin + 1)), "UTF-32"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wortlaut.operators import evaluate as ev
@@ -24,6 +24,7 @@ from wortlaut.schemas import SAVED_ARTICLE, SAVED_ARTICLE_WITH_SHARES
 from wortlaut.session import materialize, scratch_path
 from wortlaut.sources import sinks
 from wortlaut.sources.articles import read_articles_json, read_gold_json, read_store_articles
+from wortlaut.sources.conllu import read_conllu, write_conllu
 from wortlaut.tables import read_table
 
 SAVE_LAYERS = ("pos", "lemma")
@@ -102,6 +103,41 @@ def annotate_store_articles(spark: SparkSession, source: str, target: str, treeb
     sinks.merge_by_id(spark, saved, target, "_id", format=target_format, options=target_options)
 
 
+def refresh_annotations(model: AnnotationModel, prepared: DataFrame, target: str) -> DataFrame:
+    """Nightly job: annotate the articles that are new or changed and save them into ``target``.
+
+    ``target`` is a collection that holds documents already.  An article is due if its document
+    is missing, has another text or lacks a layer.  All other documents stay as they are, so
+    running again changes nothing, and a run that broke off can be repeated.  Returns the
+    ``_id`` of every document written.
+    """
+    spark = prepared.sparkSession
+    stored = sinks.read_collection(spark, target).select(
+        F.col("_id").alias("stored_id"), F.col("text").alias("stored_text"),
+        (F.col("pos").isNotNull() & F.col("lemma").isNotNull()).alias("annotated"))
+    current = ((F.col("_id") == F.col("stored_id")) & (F.col("text") == F.col("stored_text")) & F.col("annotated"))
+    due = materialize(prepared.join(stored, current, "left_anti"), "due-articles")
+    sinks.merge_by_id(spark, annotate_for_saving(model, due), target)
+    return due.select("_id")
+
+
+def export_annotated_corpus(model: AnnotationModel, prepared: DataFrame, destination: str) -> DataFrame:
+    """Annotate articles with all layers and replace ``destination`` with CoNLL-U files.
+
+    Returns the files read back, one row per token.  Sentences without tokens are not numbered.
+    """
+    annotated = materialize(model.annotate(prepared), "annotated-articles")
+    layers = F.arrays_zip(F.col("normalized").alias("n"), F.col("pos").alias("p"), F.col("lemma").alias("l"))
+    tokens = annotated.select("_id", F.posexplode(layers).alias("token_idx", "z")).select(
+        "_id", "token_idx", F.col("z.n.metadata")["sentence"].cast("int").alias("sentence"),
+        F.col("z.n.result").alias("form"), F.col("z.l.result").alias("lemma"), F.col("z.p.result").alias("upos"))
+    write_conllu(tokens.select(
+        "_id", F.dense_rank().over(Window.partitionBy("_id").orderBy("sentence")).alias("sentence_no"),
+        F.row_number().over(Window.partitionBy("_id", "sentence").orderBy("token_idx")).alias("token_id"),
+        "form", "lemma", "upos"), destination)
+    return read_conllu(prepared.sparkSession, destination)
+
+
 def evaluate_saved_model(spark: SparkSession, source: str, gold_path: str, model_path: str,
                          tags: Sequence[str] = ev.EVALUATION_RECALL_TAGS) -> DataFrame:
     """Evaluation job: annotate file articles with a saved model, score against gold JSON.
@@ -209,6 +245,12 @@ def fit_and_annotate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_rows(materialize(model.annotate(prepared), "annotated-articles"))
 
 
+def export_annotated_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepared = _prepared_store(spark, tables_dir)
+    model = fit_model(prepared, read_table(spark, tables_dir, "treebank_tokens"))
+    return export_annotated_corpus(model, prepared, scratch_path(spark, "corpus-conllu"))
+
+
 def export_tagged_articles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     destination = scratch_path(spark, "exported-articles")
     tagged = read_table(spark, tables_dir, "tagged_articles")

@@ -97,7 +97,8 @@ def majority_tag_baseline(treebank: DataFrame, gold: DataFrame) -> DataFrame:
                .collect()[0]["m"])
     fallback = overall["upos"] if overall is not None else None
     entries = (gold.where(F.col("pos").isNotNull())
-               .select(F.encode("text", "UTF-32").alias("wide"), F.explode("pos").alias("e"))
+               .select(F.encode("text", "UTF-32").alias("wide"), "pos")
+               .select("wide", F.explode("pos").alias("e"))
                .select(F.expr("decode(substring(wide, 4 * e.begin + 1, 4 * (e.end - e.begin + 1)), 'UTF-32')")
                        .alias("form"), F.col("e.tag").alias("tag"))
                .groupBy("form", "tag").agg(F.count("*").alias("n")))
