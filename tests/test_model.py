@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import tables
 from wortlaut import jobs
 from wortlaut.pipeline import AnnotationModel, AnnotationPipeline
-from wortlaut.plans.treebank import tagger_holdout_accuracy
+from wortlaut.plans.treebank import gold_treebank, tagger_holdout_accuracy, train_with_gold_articles
 from wortlaut.sources import sinks
 from wortlaut.tables import read_table
 
@@ -134,3 +134,29 @@ def test_exported_corpus_is_conllu(spark, treebank, articles, scratch):
     empty = "\t_" * 6
     assert sum(f"# sent_id = x-s2\n1\tDie\tder\tDET{empty}\n2\tKatze\tKatze\tNOUN{empty}\n3\tbellt\tbellen\tVERB{empty}\n\n" in f
                for f in files) == 1
+
+
+def test_gold_articles_become_sentences_in_two_halves(spark):
+    entries = "text string, pos array<struct<begin:int,end:int,tag:string>>"
+    rows = [("Hund bellt. Katze", [(0, 3, "NOUN"), (5, 9, "VERB"), (12, 16, "NOUN"), (17, 20, "NOUN")]),
+            ("Hund bellt. Katze", [(0, 3, "NOUN"), (5, 9, None)]), ("Katze", [(0, 4, "NOUN")]), ("Katze", None), (None, [(0, 1, "X")])]
+    words = gold_treebank(spark.createDataFrame(rows, entries)).collect()
+    assert sorted(w["form"] for w in words) == ["Hund", "Hund", "Katze", "Katze", "bellt"]
+    assert len({w["sent_id"] for w in words}) == 4
+    halves = {}
+    for w in words:
+        halves.setdefault("short" if w["token_id"] == "0" and w["form"] == "Katze" else "long", set()).add(w["half"])
+    assert all(len(h) == 1 for h in halves.values()) and halves["short"] != halves["long"]
+
+
+def test_training_with_gold_articles_scores_unseen_halves(spark, treebank):
+    # two made-up articles; each half is tagged by a model that saw only the other one
+    gold = spark.createDataFrame([("Die Maus schläft", [(0, 2, "DET"), (4, 7, "NOUN"), (9, 15, "VERB")]),
+                                  ("Der Hund bellt", [(0, 2, "DET"), (4, 7, "NOUN"), (9, 13, "VERB")])],
+                                 "text string, pos array<struct<begin:int,end:int,tag:string>>")
+    got = {r["training"]: r for r in train_with_gold_articles(treebank, gold, epochs=3).collect()}
+    assert {k: (r["n_tokens"], r["commonest_tag_share"]) for k, r in got.items()} == {
+        "treebank": (6, 1 / 3), "treebank_and_gold": (6, 1 / 3)}
+    assert all(r["accuracy"] > 1 / 3 for r in got.values())
+    none = train_with_gold_articles(treebank, gold.limit(0), epochs=1).collect()
+    assert [tuple(r) for r in none] == [("treebank", 0, None, None), ("treebank_and_gold", 0, None, None)]

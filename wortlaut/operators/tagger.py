@@ -118,18 +118,20 @@ def score(featured: DataFrame, keys: list[str], weights: DataFrame, tags: list[s
     return agg.select(*keys, *carry, tag.alias("tag"))
 
 
-def treebank_training_words(treebank: DataFrame, extra_letters: str = "") -> DataFrame:
-    """Tagged word rows with the word the tagger sees: ``sent_id, tok_i, word, upos``.
+def seen_word(form: Column, extra_letters: str = "") -> Column:
+    """The word the tagger sees: the normalized form (as articles are tagged on normalized
+    tokens), or the form itself when normalization leaves nothing (punctuation)."""
+    normalized = F.regexp_replace(form, normalize_pattern(extra_letters), "")
+    return F.when(normalized != "", normalized).otherwise(form)
 
-    The word is the normalized form (as articles are tagged on normalized
-    tokens), or the form itself when normalization leaves nothing (punctuation).
-    """
+
+def treebank_training_words(treebank: DataFrame, extra_letters: str = "") -> DataFrame:
+    """Tagged word rows with the word the tagger sees: ``sent_id, tok_i, word, upos``."""
     rows = treebank_word_rows(treebank).where(F.col("upos") != "_")
-    normalized = F.regexp_replace("form", normalize_pattern(extra_letters), "")
     return rows.select(
         "sent_id",
         F.col("token_id").try_cast("int").alias("tok_i"),
-        F.when(normalized != "", normalized).otherwise(F.col("form")).alias("word"),
+        seen_word(F.col("form"), extra_letters).alias("word"),
         "upos",
     )
 
