@@ -23,10 +23,15 @@ from wortlaut.session import materialize
 TRAINING_FINDINGS = 6_000
 MASK = "[SECRET]"
 
-# The value of a credential's name, or any long string with a digit.
-_NAMES = r"(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
-CANDIDATE = (r"(?i)\b" + _NAMES + r"[^\s\"']{6,200}"
-             r"|(?<![a-z0-9_+/=-])[a-z_+/=.-]{0,100}+[0-9][a-z0-9_+/=.-]{15,400}")
+# The value behind a credential's name, whatever stands before the name (DB_PASSWORD, client_secret),
+# or any string of 16 and more characters with a digit or in a key format, which may lack one.
+# Each run of characters is entered at its start only, so the time grows with the text's length.
+_RUN = "[a-z0-9_+/=.-]"
+_NAMED = (_RUN + r"*?(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
+          r"(?=[^\s\"']{6})")
+_KEY_FORMATS = r"(?-i:A[KS]IA[A-Z]{16}|gh[pousr]_[A-Za-z]{36})"
+CANDIDATE = (rf"(?i)(?<!{_RUN})(?:{_NAMED}[^\s\"']++"
+             rf"|(?={_RUN}{{16}})(?=[a-z_+/=.-]*+[0-9]|{_RUN}*?{_KEY_FORMATS}){_RUN}++)")
 SECRET_WORDS = ["password", "passwd", "pwd", "secret", "token", "apikey", "api", "key", "credential", "auth",
                 "bearer", "private", "login"]
 HARMLESS_WORDS = ["commit", "sha", "md", "checksum", "digest", "hash", "uuid", "id", "revision", "etag",
@@ -47,7 +52,7 @@ def candidates(docs: DataFrame, path: str) -> DataFrame:
                          F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"))
              .where(F.size("found") > 0))
     pairs = F.arrays_zip(F.col("found").alias("match"), F.split("text", CANDIDATE).alias("gap"))
-    name = F.regexp_extract("match", "(?i)^" + _NAMES, 0)
+    name = F.regexp_extract("match", "(?i)^" + _NAMED, 0)
     return (found.select("doc_id", "path", F.posexplode(pairs).alias("nth", "pair"))
             .where("pair.match is not null")
             .select("doc_id", "path", "nth", F.col("pair.match").alias("match"), F.col("pair.gap").alias("gap"))
@@ -149,8 +154,9 @@ def scan(docs: DataFrame, model: PipelineModel, dictionary: DataFrame, path: str
 
 def mask(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     """``docs`` with every found secret replaced by a mark; all rows and columns stay."""
+    longest_first = F.sort_array(F.collect_set(F.struct(F.length("value").alias("size"), "value")), asc=False)
     values = materialize(secrets.groupBy(F.col("doc_id").alias("secret_doc")).agg(
-        F.sort_array(F.collect_set("value"), asc=False).alias("secret_values")), "secret-values")
+        longest_first["value"].alias("secret_values")), "secret-values")
     joined = join_small(docs, values, docs["doc_id"] == values["secret_doc"], "left", values.count())
     clean = F.aggregate("secret_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
     return joined.withColumn("text", F.coalesce(clean, "text")).select(*docs.columns)
