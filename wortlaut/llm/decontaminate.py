@@ -3,12 +3,14 @@
 Texts become templates: numbers, units and names turn into typed placeholders, other words
 stay.  Windows of template words are hash-joined with those of the benchmark.  Where an item's
 windows recur in a document at one offset, the words behind the placeholders are compared: a
-copy has the same ones, a re-parameterised question replaces each of them consistently.
+copy has the same ones, a re-parameterised question mostly replaces each of them consistently.
+Windows that go against a value's commonest replacement don't count, the others do.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -126,14 +128,52 @@ def _known_bits(item_windows: DataFrame) -> np.ndarray:
     return np.unpackbits(packed.view(np.uint8)).astype(bool)
 
 
+def _agreeing(hits: list[tuple[int, list, list]]) -> tuple[set[int], set[int]]:
+    """Item windows that count at one offset, and those of them with the item's own values.
+
+    ``hits`` has each window's place in the item, the item's values and the document's.  Values
+    can be equal by chance in the item and differ in a copy, so each value's commonest
+    counterpart decides; the item's own values always count.
+    """
+    counts = Counter(pair for _, mine, theirs in hits for pair in zip(mine, theirs))
+    ranked = sorted(counts, key=lambda pair: (counts[pair], pair[0] == pair[1], pair))
+    counterpart = dict(ranked)  # the commonest comes last and stays
+    own = {at for at, mine, theirs in hits if mine == theirs}
+    return own | {at for at, mine, theirs in hits if all(counterpart[m] == t for m, t in zip(mine, theirs))}, own
+
+
+def _matches(min_share: float):
+    """Rows of documents and the items they hold, from all windows that both share."""
+    def run(batches):
+        for batch in batches:
+            out = []
+            for doc_id, item_id, n_windows, hits in column_rows([batch], "doc_id", "item_id", "n_windows", "hits"):
+                by_offset = defaultdict(list)
+                for hit in hits:
+                    by_offset[hit["offset"]].append((hit["item_at"], hit["item_slots"], hit["slots"]))
+                found, own = set(), set()
+                for occurrence in by_offset.values():
+                    agreeing, same = _agreeing(occurrence)
+                    found |= agreeing
+                    own |= same
+                share = len(found) / n_windows
+                if share >= min_share:
+                    out.append((doc_id, item_id, share, own == {hit["item_at"] for hit in hits}))
+            columns = list(zip(*out)) or [()] * 4
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(columns[0], pa.int64()), "item_id": pa.array(columns[1], pa.int64()),
+                "share": pa.array(columns[2], pa.float64()), "same_values": pa.array(columns[3], pa.bool_())})
+    return run
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Benchmark items that documents hold: ``doc_id, item_id, share, same_values``.
 
-    ``share`` is the part of the item's windows found in the document with consistent values;
-    pairs below ``min_share`` are left out.  ``same_values`` says whether numbers, units and
-    names are the item's own.  Items with equal text count as one, the smallest ``item_id``.
-    Null and empty texts, and items of fewer than five words, match nothing; repeated documents
-    with one id count as one.
+    ``share`` is the part of the item's windows found in the document with its own or
+    consistently replaced values; pairs below ``min_share`` are left out.  ``same_values`` says
+    whether numbers, units and names are the item's own wherever its windows were found.  Items
+    with equal text count as one, the smallest ``item_id``.  Null and empty texts, and items of
+    fewer than five words, match nothing; repeated documents with one id count as one.
     """
     items = benchmark.where("text is not null and item_id is not null").groupBy("text").agg(
         F.min("item_id").cast("long").alias("item_id"))
@@ -144,18 +184,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
                    .transform(map_texts, _window_rows("doc_id", known), f"doc_id long, {WINDOW_SCHEMA}"))
     sizes = item_windows.groupBy("item_id").agg(F.count("*").alias("n_windows"))
     right = item_windows.select("item_id", F.col("at").alias("item_at"), "code", F.col("slots").alias("item_slots"))
-    hits = doc_windows.join(right, "code").select(
-        "doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("offset"),
-        F.arrays_zip("item_slots", "slots").alias("pairs"))
-    # One occurrence of an item lies at one offset; each of its values has one counterpart there.
-    occurrences = hits.groupBy("doc_id", "item_id", "offset").agg(
-        F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    consistent = occurrences.where(F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
-    return (consistent.groupBy("doc_id", "item_id").agg(
-                F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("n_found"),
-                F.min(F.forall("pairs", lambda p: p["item_slots"] == p["slots"])).alias("same_values"))
-            .join(sizes, "item_id").withColumn("share", F.col("n_found") / F.col("n_windows"))
-            .where(F.col("share") >= min_share).select("doc_id", "item_id", "share", "same_values"))
+    hits = doc_windows.join(right, "code").select("doc_id", "item_id", F.struct(
+        (F.col("at") - F.col("item_at")).alias("offset"), "item_at", "item_slots", "slots").alias("hit"))
+    shared = hits.groupBy("doc_id", "item_id").agg(F.collect_set("hit").alias("hits")).join(sizes, "item_id")
+    enough = F.size(F.array_distinct("hits.item_at")) >= min_share * F.col("n_windows")
+    return shared.where(enough).transform(
+        map_texts, _matches(min_share), "doc_id long, item_id long, share double, same_values boolean")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
