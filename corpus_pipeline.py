@@ -32,7 +32,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """Replace credentials by a mark; the documents stay."""
     dictionary = secrets.read_dictionary(spark)
     model = secrets.fit(secrets.starter_findings(spark), dictionary)
-    return secrets.mask(docs, secrets.scan(docs, model, dictionary))
+    return secrets.scan_and_mask(docs, model, dictionary)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wortlaut.llm.words import Codebook, SHINGLE_WORDS, column_rows, map_texts, windows
 from wortlaut.operators.joins import join_small
-from wortlaut.session import materialize
+from wortlaut.session import ROW_KEY, materialize, with_row_key
 
 MIN_SHARE = 0.5  # of an item's windows
 MIN_PLAIN_WORDS = 2  # in a window: placeholders alone say nothing
@@ -193,9 +193,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    leaked = materialize(find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked")
-    return join_small(docs, leaked, docs["doc_id"] == leaked["leaked_id"], "left_anti", leaked.count())
+    """The rows of ``docs`` that hold no benchmark item, with all their columns and whatever their ids."""
+    rows = with_row_key(docs)
+    leaks = find_leaks(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), benchmark)
+    leaked = materialize(leaks.select(F.col("doc_id").alias(ROW_KEY)).distinct(), "leaked")
+    return join_small(rows, leaked, ROW_KEY, "left_anti", leaked.count()).select(*docs.columns)
 
 
 def benchmark_leaks(spark, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wortlaut.llm.words import Codebook, column_rows, map_texts, shingle_set, word_code
 from wortlaut.operators.joins import join_small
-from wortlaut.session import materialize
+from wortlaut.session import ROW_KEY, materialize, with_row_key
 
 THRESHOLD = 0.8
 BANDS, BAND_HASHES = 48, 7  # a pair at the threshold is missed once in 80,000 times
@@ -244,11 +244,17 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def keep_one_per_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` without near duplicates of another: each class keeps its smallest id.
 
-    Rows without a ``doc_id`` stay.
+    Rows are told apart whatever their ids: of repeated rows one stays, and rows without a
+    ``doc_id`` stay only if no row of their class has one.
     """
-    extra = materialize(near_duplicates(docs, threshold).where("doc_id <> class_id")
-                        .select(F.col("doc_id").alias("extra_id")).distinct(), "extra-documents")
-    return join_small(docs, extra, docs["doc_id"] == extra["extra_id"], "left_anti", extra.count())
+    rows = with_row_key(docs)
+    classes = near_duplicates(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), threshold).where("n_links > 0")
+    members = materialize(classes.select(F.col("doc_id").alias(ROW_KEY), "class_id").join(
+        rows.select(ROW_KEY, "doc_id"), ROW_KEY), "class-members")
+    kept = members.groupBy("class_id").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW_KEY)).alias("first")).select(f"first.{ROW_KEY}")
+    extra = materialize(members.select(ROW_KEY).join(kept, ROW_KEY, "left_anti"), "extra-rows")
+    return join_small(rows, extra, ROW_KEY, "left_anti", extra.count()).select(*docs.columns)
 
 
 def document_classes(spark, tables_dir: str) -> DataFrame:

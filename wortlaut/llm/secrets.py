@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wortlaut.operators.joins import join_small
-from wortlaut.session import materialize
+from wortlaut.session import ROW_KEY, materialize, with_row_key
 
 TRAINING_FINDINGS = 6_000
 MASK = "[SECRET]"
@@ -152,16 +152,26 @@ def scan(docs: DataFrame, model: PipelineModel, dictionary: DataFrame, path: str
             .where(F.col("probability") >= min_probability).select("doc_id", "nth", "path", "value", "probability"))
 
 
-def mask(docs: DataFrame, secrets: DataFrame) -> DataFrame:
-    """``docs`` with every found secret replaced by a mark; all rows and columns stay."""
+def mask(docs: DataFrame, secrets: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` with every found secret replaced by a mark; all rows and columns stay.
+
+    ``key`` names the column of ``docs`` that the ``doc_id`` of ``secrets`` refers to.
+    """
     longest_first = F.sort_array(F.collect_set(F.struct(F.length("value").alias("size"), "value")), asc=False)
     values = materialize(secrets.groupBy(F.col("doc_id").alias("secret_doc")).agg(
         longest_first["value"].alias("secret_values")), "secret-values")
-    joined = join_small(docs, values, docs["doc_id"] == values["secret_doc"], "left", values.count())
+    joined = join_small(docs, values, docs[key] == values["secret_doc"], "left", values.count())
     clean = F.aggregate("secret_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
     return joined.withColumn("text", F.coalesce(clean, "text")).select(*docs.columns)
 
 
+def scan_and_mask(docs: DataFrame, model: PipelineModel, dictionary: DataFrame, path: str = "source") -> DataFrame:
+    """``docs`` with the secrets of each row masked, also in rows with a null or repeated id."""
+    rows = with_row_key(docs)
+    found = scan(rows.select(F.col(ROW_KEY).alias("doc_id"), path, "text"), model, dictionary, path)
+    return mask(rows, found, ROW_KEY).select(*docs.columns)
+
+
 def document_secrets(spark, tables_dir: str) -> DataFrame:
     """Secrets in all documents; the forest learns from the starter findings."""
     dictionary = read_dictionary(spark)

@@ -12,6 +12,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ROW_KEY = "wortlaut_row_key"
 
 # Settings that every job in this package relies on.  The session time zone is
 # pinned to UTC because crawl instants are stored and reported in UTC.
@@ -68,3 +71,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` written once, with a number of its own for each row in the column ``ROW_KEY``.
+
+    Decisions about single rows join on it, since ids can be null or repeated.
+    """
+    return materialize(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
