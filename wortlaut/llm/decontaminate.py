@@ -23,6 +23,7 @@ from wortlaut.operators.joins import join_small
 from wortlaut.session import ROW_KEY, materialize, with_row_key
 
 MIN_SHARE = 0.5  # of an item's windows
+MIN_RUN = 50  # words in a row that count whatever their share of a long item
 MIN_PLAIN_WORDS = 2  # in a window: placeholders alone say nothing
 FILTER_BITS = 1 << 24
 
@@ -142,22 +143,35 @@ def _agreeing(hits: list[tuple[int, list, list]]) -> tuple[set[int], set[int]]:
     return own | {at for at, mine, theirs in hits if all(counterpart[m] == t for m, t in zip(mine, theirs))}, own
 
 
-def _matches(min_share: float):
+def _longest_run(found: set[int], item_ats: list[int]) -> int:
+    """Most words of an item in a row whose windows were all found."""
+    longest, start = 0, None
+    for at in item_ats:
+        if at not in found:
+            start = None
+            continue
+        start = at if start is None else start
+        longest = max(longest, at - start + SHINGLE_WORDS)
+    return longest
+
+
+def _matches(min_share: float, min_run: int):
     """Rows of documents and the items they hold, from all windows that both share."""
     def run(batches):
         for batch in batches:
             out = []
-            for doc_id, item_id, n_windows, hits in column_rows([batch], "doc_id", "item_id", "n_windows", "hits"):
+            for doc_id, item_id, item_ats, hits in column_rows([batch], "doc_id", "item_id", "item_ats", "hits"):
                 by_offset = defaultdict(list)
                 for hit in hits:
                     by_offset[hit["offset"]].append((hit["item_at"], hit["item_slots"], hit["slots"]))
-                found, own = set(), set()
+                found, own, run_words = set(), set(), 0
                 for occurrence in by_offset.values():
                     agreeing, same = _agreeing(occurrence)
                     found |= agreeing
                     own |= same
-                share = len(found) / n_windows
-                if share >= min_share:
+                    run_words = max(run_words, _longest_run({at for at, _, _ in occurrence}, item_ats))
+                share = len(found) / len(item_ats)
+                if share >= min_share or run_words >= min_run:
                     out.append((doc_id, item_id, share, own == {hit["item_at"] for hit in hits}))
             columns = list(zip(*out)) or [()] * 4
             yield pa.RecordBatch.from_pydict({
@@ -166,14 +180,15 @@ def _matches(min_share: float):
     return run
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE, min_run: int = MIN_RUN) -> DataFrame:
     """Benchmark items that documents hold: ``doc_id, item_id, share, same_values``.
 
     ``share`` is the part of the item's windows found in the document with its own or
-    consistently replaced values; pairs below ``min_share`` are left out.  ``same_values`` says
-    whether numbers, units and names are the item's own wherever its windows were found.  Items
-    with equal text count as one, the smallest ``item_id``.  Null and empty texts, and items of
-    fewer than five words, match nothing; repeated documents with one id count as one.
+    consistently replaced values.  Pairs below ``min_share`` are left out, unless ``min_run`` words
+    of the item stand in the document in a row, as passages of long items do.  ``same_values``
+    says whether numbers, units and names are the item's own wherever its windows were found.
+    Items with equal text count as one, the smallest ``item_id``.  Null and empty texts, and items
+    of fewer than five words, match nothing; repeated documents with one id count as one.
     """
     items = benchmark.where("text is not null and item_id is not null").groupBy("text").agg(
         F.min("item_id").cast("long").alias("item_id"))
@@ -182,14 +197,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     known = _known_bits(item_windows)
     doc_windows = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
                    .transform(map_texts, _window_rows("doc_id", known), f"doc_id long, {WINDOW_SCHEMA}"))
-    sizes = item_windows.groupBy("item_id").agg(F.count("*").alias("n_windows"))
+    sizes = item_windows.groupBy("item_id").agg(F.sort_array(F.collect_list("at")).alias("item_ats"))
     right = item_windows.select("item_id", F.col("at").alias("item_at"), "code", F.col("slots").alias("item_slots"))
     hits = doc_windows.join(right, "code").select("doc_id", "item_id", F.struct(
         (F.col("at") - F.col("item_at")).alias("offset"), "item_at", "item_slots", "slots").alias("hit"))
     shared = hits.groupBy("doc_id", "item_id").agg(F.collect_set("hit").alias("hits")).join(sizes, "item_id")
-    enough = F.size(F.array_distinct("hits.item_at")) >= min_share * F.col("n_windows")
+    at = F.col("hits.item_at")
+    enough = ((F.size(F.array_distinct(at)) >= min_share * F.size("item_ats"))
+              | (F.array_max(at) - F.array_min(at) + SHINGLE_WORDS >= min_run))
     return shared.where(enough).transform(
-        map_texts, _matches(min_share), "doc_id long, item_id long, share double, same_values boolean")
+        map_texts, _matches(min_share, min_run), "doc_id long, item_id long, share double, same_values boolean")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
