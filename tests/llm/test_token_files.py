@@ -12,7 +12,8 @@ from wortlaut.llm import token_files
 
 # made-up texts: odd blanks, marks that combine, contractions, names of special tokens
 TEXTS = ["", " ", "Two  words\n\nand\tmore here", "it's WE'LL 12345 don't", "é ́a ẞ ΣΣ Σ",
-         "<|endoftext|> and <|startoftext|>x", "a\x1cb \x85 c d e", "漢字 かな 🙂🙂 ﻿", "x" * 3000, "word " * 5000, None]
+         "<|endoftext|> and <|startoftext|>x", "a\x1cb \x85 c d e", "漢字 かな 🙂🙂 ﻿", "x" * 3000, "L'Été d'ÉTÉ: Ÿž-İı ſ×÷ ŉ«ŁÓDŹ»12.5€ (don't)…", "word " * 5000, None,
+         " ".join(chr(a) + chr(b) for a in range(33, 0x180) for b in (39, 65, 97, 0xB7, 0xE9))]
 
 
 def plain_ids(texts):

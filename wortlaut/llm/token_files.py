@@ -12,6 +12,7 @@ codes follow, and ``segments``.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -27,43 +28,75 @@ END_ID = 1  # closes each document
 LONGEST_CODE = 18  # bits; the decoding table has two to the power of this many entries
 BLOCK_IDS = 1024
 SEGMENT_IDS = 1 << 20
+ID_TYPE = "<u2"  # of ids on their way to the files; the default vocabulary has less than 65,536
+WORDS_KEPT = 600_000  # words and pieces of words that a task remembers
+# Words of these characters can be cut into pieces without the tokenizer's costly preparation:
+# visible ASCII and the letters of Western and Central Europe.  The pieces are its own.
+_LETTERS = "a-zß-öø-įı-ž"
+_COMMON_WORD = re.compile("[!-~À-ÖØ-öø-įı-ž]*")
+_WORD_PIECE = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[0-9]|[^0-9{_LETTERS}]+")
 SEGMENT_SCHEMA = ("part int, ids_before long, n_ids long, doc_ids array<long>, doc_sizes array<int>, "
                   "checkpoints array<long>, bits binary")
 
 
-def encode_words(docs: DataFrame, vocabulary: str | None = None, end_id: int = END_ID) -> DataFrame:
-    """``doc_id, ids`` for each row: the ids of the whole text and ``end_id`` as 32-bit integers.
+def _byte_letters() -> dict[int, str]:
+    """The visible character that byte-level vocabularies write for each byte."""
+    visible = [b for b in range(256) if chr(b).isprintable() and b != 32]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
-    ``vocabulary`` is a tokenizer file; by default the word-level one in ``TOKENIZER_DIR``.  Its
-    pieces never cross a blank, so each distinct word is encoded once and remembered.  Names of
-    special tokens inside a text are ordinary text.  A null or empty text has the end id only.
+
+class WordEncoder:
+    """Ids of single words as bytes, each distinct word encoded once and remembered."""
+
+    def __init__(self, path: str, id_type: str):
+        self.tokenizer, self.id_type = Tokenizer.from_file(path), id_type
+        self.tokenizer.encode_special_tokens = True
+        self.byte_letters = _byte_letters()
+        self.pieces = Codebook(self._encode_piece, limit=WORDS_KEPT)
+        self.words = Codebook(self._encode_word, limit=WORDS_KEPT)
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return np.array(ids, dtype=self.id_type).tobytes()
+
+    def _encode_piece(self, piece: str) -> bytes:
+        written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.byte_letters)
+        return self._bytes([token.id for token in self.tokenizer.model.tokenize(written)])
+
+    def _encode_word(self, word: str) -> bytes:
+        if _COMMON_WORD.fullmatch(word):
+            return b"".join(map(self.pieces.__getitem__, _WORD_PIECE.findall(word.lower())))
+        return self._bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+def encode_words(docs: DataFrame, vocabulary: str | None = None, end_id: int = END_ID, id_type: str = ID_TYPE) -> DataFrame:
+    """``doc_id, ids`` for each row: the ids of the whole text and ``end_id``, as ``id_type``.
+
+    ``vocabulary`` is a tokenizer file of the same kind as the default one in ``TOKENIZER_DIR``:
+    lower case, and no piece crosses a blank.  Names of special tokens inside a text are ordinary
+    text.  A null or empty text has the end id only.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
     def run(batches):
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        book = Codebook(lambda word: np.array(
-            tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes())
-        end = np.array([end_id], dtype="<u4").tobytes()
+        encoder = WordEncoder(path, id_type)
+        end = np.array([end_id], dtype=id_type).tobytes()
         for batch in batches:
-            ids = [b"".join(map(book.__getitem__, (text or "").replace("\n", " ").split(" "))) + end
-                   for text in batch.column("text").to_pylist()]
+            ids = [encoder.encode(text or "") + end for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").transform(map_texts, run, "doc_id long, ids binary")
 
 
-def _flat_ids(batch: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(batch.column("ids").to_pylist()), dtype="<u4")
-
-
-def count_ids(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def count_ids(tokens: DataFrame, id_type: str = ID_TYPE) -> tuple[np.ndarray, np.ndarray]:
     """All ids that occur, ascending, and how often; as many as the vocabulary has at most."""
     def run(batches):
         counts = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            more = np.bincount(_flat_ids(batch), minlength=len(counts))
+            more = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), dtype=id_type), minlength=len(counts))
             more[:len(counts)] += counts
             counts = more
         used = np.flatnonzero(counts)
@@ -156,25 +189,25 @@ def unpack(bits: bytes, checkpoints: np.ndarray, n_ids: int, table: np.ndarray)
     return out.T.reshape(-1)[:n_ids]
 
 
-def _segments(code: HuffmanCode):
+def _segments(code: HuffmanCode, id_type: str):
     """Segments of one sorted partition."""
     def segment(part: int, before: int, docs: list[tuple]) -> pa.RecordBatch:
-        ids = np.frombuffer(b"".join(i for _, i in docs), dtype="<u4")
+        ids = np.frombuffer(b"".join(i for _, i in docs), dtype=id_type)
         bits, checkpoints = pack(ids, *encoder) if len(ids) else (b"", np.empty(0, np.int64))
         return pa.RecordBatch.from_pydict({
             "part": pa.array([part], pa.int32()), "ids_before": pa.array([before], pa.int64()),
             "n_ids": pa.array([len(ids)], pa.int64()), "doc_ids": pa.array([[d for d, _ in docs]], pa.list_(pa.int64())),
-            "doc_sizes": pa.array([[len(i) // 4 for _, i in docs]], pa.list_(pa.int32())),
+            "doc_sizes": pa.array([[len(i) // id_bytes for _, i in docs]], pa.list_(pa.int32())),
             "checkpoints": pa.array([checkpoints], pa.list_(pa.int64())), "bits": pa.array([bits], pa.binary())})
 
-    encoder = code.encoder()
+    encoder, id_bytes = code.encoder(), np.dtype(id_type).itemsize
 
     def run(batches):
         docs, held, before, part = [], 0, 0, 0
         for batch in batches:
             for part, doc_id, ids in zip(*(batch.column(c).to_pylist() for c in ("part", "doc_id", "ids"))):
                 docs.append((doc_id, ids or b""))
-                held += len(ids or b"") // 4
+                held += len(ids or b"") // id_bytes
                 if held >= SEGMENT_IDS:
                     yield segment(part, before, docs)
                     docs, held, before = [], 0, before + held
@@ -184,29 +217,29 @@ def _segments(code: HuffmanCode):
     return run
 
 
-def write_ids(tokens: DataFrame, path: str) -> None:
+def write_ids(tokens: DataFrame, path: str, id_type: str = ID_TYPE) -> None:
     """Write ``tokens`` (``doc_id``, ``ids``) to the new folder ``path`` in the order of ``doc_id``.
 
-    ``ids`` holds unsigned 32-bit integers below two to the power of 27, least significant byte
-    first; null counts as empty.  Rows without a ``doc_id`` come first, and rows with the same one
+    ``ids`` holds whole numbers from 0 to below two to the power of 27 as ``id_type``; null counts
+    as empty.  Rows without a ``doc_id`` come first, and rows with the same one
     stay in the order of the input; all are kept.
     """
     stored = materialize(tokens.select("doc_id", "ids", F.monotonically_increasing_id().alias(ROW_KEY)), "token-ids")
-    ids, counts = count_ids(stored.where("ids is not null"))
+    ids, counts = count_ids(stored.where("ids is not null"), id_type)
     lengths = code_lengths(counts)
     code = list(zip(ids.tolist(), lengths.tolist()))
     tokens.sparkSession.createDataFrame(code, "id long, bits long").coalesce(1).write.parquet(f"{path}/code")
     order = ["doc_id", ROW_KEY]
     (stored.repartitionByRange(*order).sortWithinPartitions(*order)
      .select(F.spark_partition_id().alias("part"), "doc_id", "ids")
-     .transform(map_texts, _segments(HuffmanCode(ids, lengths)), SEGMENT_SCHEMA)
+     .transform(map_texts, _segments(HuffmanCode(ids, lengths), id_type), SEGMENT_SCHEMA)
      .write.parquet(f"{path}/segments"))
 
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, ids`` of a folder written by :func:`write_ids`.
 
-    ``start`` is the number of ids of all documents before, so that a position in the whole
+    ``ids`` holds unsigned 32-bit integers, least significant byte first.  ``start`` is the number of ids of all documents before, so that a position in the whole
     collection can be found.
     """
     code = spark.read.parquet(f"{path}/code").toPandas()
