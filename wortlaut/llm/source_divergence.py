@@ -27,8 +27,8 @@ SMOOTHING = 5  # added to each count
 WHOLE = 1_000_000_000  # what shares add up to, nearly
 BLOCK_ENTRIES = 1 << 22  # counts of the sources that one task compares with others
 
-# Runs of ASCII letters and of all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# What stands between terms: all ASCII characters but letters.
+BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _MARK = "\0"  # between language and term; no term holds it
 
@@ -36,7 +36,7 @@ _MARK = "\0"  # between language and term; no term holds it
 def _with_terms(docs: DataFrame) -> DataFrame:
     """``lang, source, terms``, nulls counting as empty strings."""
     text, lang, source = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("text", "lang", "source"))
-    found = F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(TERM), F.lit(0))
+    found = F.array_remove(F.split(F.translate(text, _UPPER, _LOWER), BETWEEN_TERMS), "")
     return docs.select(lang.alias("lang"), source.alias("source"), found.alias("found")).select(
         "lang", "source", F.transform("found", lambda t: F.concat(F.col("lang"), F.lit(_MARK), t)).alias("terms"))
 
