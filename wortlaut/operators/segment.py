@@ -11,7 +11,7 @@ Annotation works on a flat *piece table* rather than on per-row arrays:
   (re-crawls, repeated feed lines) cost little extra, and a text shared by a
   third of all rows is spread over the salts.
 * Offsets come from length-preserving rewrites: split characters (white space,
-  U+00A0 and glued full stops) become spaces, ``regexp_extract_all`` cuts the
+  U+00A0 and glued full stops) become spaces, ``split`` cuts the
   text into pieces that carry their leading spaces, and a running sum of piece
   lengths gives each piece's end offset.  Offsets are 0-based code points with
   an inclusive end.
@@ -30,6 +30,8 @@ from wortlaut.functions.text import (
     EDGE_PUNCTUATION,
     GLUED_FULL_STOP,
     KEPT_LETTERS,
+    cut,
+    fixed_width,
     normalize_pattern,
 )
 
@@ -41,7 +43,8 @@ TEXT_SALTS = 32
 # Characters turned into spaces before cutting pieces.  Line feeds are kept
 # (as themselves) so that blank lines and list items can start sentences.
 _BLANKED = "[ \\t\\r\\f\\x{000B}\\x{00A0}]"
-_PIECE = "[ \\n]*[^ \\n]+"
+# Between a piece and the blanks that lead the next one.
+_PIECE_END = "(?<=[^ \\n])(?=[ \\n])"
 
 # Abbreviations whose full stop does not end a sentence.
 DEFAULT_ABBREVIATIONS = (
@@ -124,8 +127,8 @@ def pieces(docs: DataFrame, abbreviations: tuple[str, ...] = DEFAULT_ABBREVIATIO
     blanked = F.regexp_replace(F.col("text"), F.lit(f"{_BLANKED}|{GLUED_FULL_STOP}"), F.lit(" "))
     raw = docs.select(
         *DOC_KEY,
-        F.posexplode(F.regexp_extract_all(blanked, F.lit(_PIECE), 0)).alias("piece_idx", "m"),
-    )
+        F.posexplode(F.split(blanked, _PIECE_END)).alias("piece_idx", "m"),
+    ).where(F.col("m").rlike("[^ \\n]"))  # blanks at the end of the text are no piece
     piece = F.ltrim(F.col("m"), F.lit(" \n"))
     lead = F.regexp_extract(piece, f"^[{_escape(EDGE_PUNCTUATION)}]*", 0)
     rest = F.substring(piece, F.length(lead) + 1, 1 << 30)
@@ -246,11 +249,15 @@ def normalized_tokens(piece_table: DataFrame) -> DataFrame:
 def sentences(piece_table: DataFrame, docs: DataFrame) -> DataFrame:
     """Sentence spans: first and last offset of the pieces of each sentence.
 
-    ``docs`` supplies the text for the sentence strings; joining on the text key
-    is co-partitioned with the piece table.
+    ``docs`` supplies the text for the sentence strings; joining on the text key is
+    co-partitioned with the piece table.  Each text is converted once and its sentences are cut
+    from there, so the time grows with the text's length.
     """
     spans = (piece_table.groupBy(*DOC_KEY, "sentence_idx")
-             .agg(F.min("begin").alias("begin"), F.max("end").alias("end")))
-    return (spans.join(docs, DOC_KEY)
-            .select(*DOC_KEY, "sentence_idx", "begin", "end",
-                    F.expr("substring(text, begin + 1, end - begin + 1)").alias("sentence")))
+             .agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+             .groupBy(*DOC_KEY).agg(F.collect_list(F.struct("sentence_idx", "begin", "end")).alias("spans")))
+    cut_out = F.transform(F.array(fixed_width(F.col("text"))), lambda wide: F.transform("spans", lambda s: F.struct(
+        s["sentence_idx"].alias("sentence_idx"), s["begin"].alias("begin"), s["end"].alias("end"),
+        cut(wide, s["begin"], s["end"]).alias("sentence"))))[0]
+    return (spans.join(docs, DOC_KEY).select(*DOC_KEY, F.explode(cut_out).alias("s"))
+            .select(*DOC_KEY, "s.sentence_idx", "s.begin", "s.end", "s.sentence"))

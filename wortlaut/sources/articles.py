@@ -5,8 +5,8 @@ Crawler files
     reader (declared schema, permissive mode, malformed lines kept as rows with
     ``corrupt_record``).  :func:`read_feed_lines` additionally keeps each line's
     file and 1-based line number, which incremental ingestion needs for its
-    tie-breaks; it reads each file whole (``wholetext``), which is fine for
-    hourly batch files but means one file is one task.
+    tie-breaks.  Large files are read in several splits; the numbers come from
+    counts per split (:func:`number_lines`).
 
 Article store
     :func:`read_store_articles` reads a collection through any Spark data source
@@ -17,12 +17,13 @@ Article store
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wortlaut.functions.text import millis_string_to_timestamp
 from wortlaut.operators.prepare import drop_metadata, limit_articles
 from wortlaut.schemas import CORRUPT_COLUMN, FEED_ARTICLE, GOLD_ARTICLE
+from wortlaut.session import materialize
 
 ARTICLE_COLUMNS = ["_id", "crawl_time", "long_url", "title", "intro", "text"]
 _OID = "struct<`$oid`: string>"
@@ -66,6 +67,30 @@ def read_articles_json(spark: SparkSession, path: str, limit: int | None = None,
     return limit_articles(flat, limit)
 
 
+def file_lines(files: DataFrame, root: str) -> DataFrame:
+    """``file_name, split_start, line`` of text files read below ``root``, also in a stream.
+
+    ``file_name`` is relative to ``root``, ``split_start`` where in the file its split begins.
+    """
+    relative = F.regexp_replace(F.col("_metadata.file_path"), F.lit("^.*?" + _literal(root.split(":", 1)[-1]) + "/"), F.lit(""))
+    return files.select(relative.alias("file_name"), F.col("_metadata.file_block_start").alias("split_start"),
+                        F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, line_no, line`` from :func:`file_lines`; numbers count from 1 in each file.
+
+    The lines are written once with their place in the task that read them, so that a split keeps
+    its place whatever tasks read it.  A split's first number follows from the sizes of those before.
+    """
+    stored = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "feed-lines")
+    before = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = stored.groupBy("file_name", "split_start").agg(F.min("place").alias("first"), F.count("*").alias("n")).select(
+        "file_name", "split_start", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return stored.join(shifts, ["file_name", "split_start"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file under ``path``: ``file_name, line_no, line``.
 
@@ -73,17 +98,8 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     A final line break does not open an extra line.
     """
     root = path.rstrip("/")
-    files = (spark.read.option("recursiveFileLookup", "true")
-             .text(root, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_path"), "value"))
-    relative = F.regexp_replace(F.col("file_path"), F.lit("^.*?" + _literal(root.split(":", 1)[-1]) + "/"), F.lit(""))
-    lines = files.select(
-        relative.alias("file_name"),
-        F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"),
-        F.size(F.split("value", "\n", -1)).alias("n"),
-    )
-    return (lines.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
-            .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+    files = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+    return number_lines(file_lines(files, root))
 
 
 def _literal(text: str) -> str:
@@ -92,8 +108,21 @@ def _literal(text: str) -> str:
 
 
 def valid_object(line: Column) -> Column:
-    """True when a line is one JSON object (parses, and starts with '{')."""
-    return F.try_parse_json(line).isNotNull() & line.rlike("^[ \\t\\r\\n]*\\{")
+    """True when a line is one JSON object (parses, and starts with '{').
+
+    A repeated key is valid JSON, whose last value counts; :func:`accept_repeated_keys` has to be
+    called first.  The parser ignores what follows a value, so the line is made part of a larger
+    object whose last key must be reached.
+    """
+    last = "end of the crawler line"
+    whole = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit(f',"{last}":1}}')))
+    return F.variant_get(whole, f'$["{last}"]', "int").isNotNull() & line.rlike("^[ \\t\\r\\n]*\\{")
+
+
+def accept_repeated_keys(lines: DataFrame) -> DataFrame:
+    """``lines``, in a session that parses objects with a repeated key, too."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return lines
 
 
 def string_oid(line: Column) -> Column:
@@ -110,7 +139,7 @@ def parse_article_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     columns and ``corrupt_record = line``.
     """
     keep = [c for c in lines.columns]
-    parsed = lines.withColumn("__j", F.from_json(
+    parsed = accept_repeated_keys(lines).withColumn("__j", F.from_json(
         F.col(line_col), FEED_ARTICLE,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}))
     ok = valid_object(F.col(line_col))
