@@ -107,7 +107,7 @@ def _sentence_final(piece: Column, abbreviations: tuple[str, ...]) -> Column:
     stem = F.regexp_replace(
         F.regexp_replace(piece, f"[.!?{_CLOSERS}]+$", ""), f"^[{_OPENERS}]+", "")
     no_stop_words = F.array(*[F.lit(a) for a in abbreviations])
-    exempt = (F.array_contains(no_stop_words, stem)
+    exempt = (F.array_contains(no_stop_words, stem) | F.array_contains(no_stop_words, F.lower(stem))
               | stem.rlike("^\\p{L}$")
               | stem.rlike("^[0-9]{1,2}$"))
     full_check = (piece.rlike(f"[!?]{closers}")
