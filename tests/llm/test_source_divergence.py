@@ -44,8 +44,8 @@ def table(spark, rows):
 
 def test_small_sources_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(source_divergence, "BLOCK_ENTRIES", 20)  # so that sources take several blocks
-    rows = [(f"The word {chr(97 + i % 5)}x and É{i % 3} ÉE don't {'more ' * (i % 4)}", "a\0b" if i % 3 else "de", f"s{i % 7}") for i in range(90)]
-    rows += [(None, None, None), ("", "en", None), ("alone", "en", "x"), (None, "de", "silent"), ("the the", None, "y")] + [("the", "de", "s1")] * 40
+    rows = [(f"The word {chr(97 + i % 5)}x and É{i % 3} ÉE don't {'more ' * (i % 4)}", "a\0 :b" if i % 3 else "de", f"s{i % 7}") for i in range(90)]
+    rows += [(None, None, None), ("nul\0l: and:more", "de", "s1"), ("", "en", None), ("alone", "en", "x"), (None, "de", "silent"), ("the the", None, "y")] + [("the", "de", "s1")] * 40
     got = source_divergence.source_divergence(table(spark, rows), 3, 2)
     assert sorted(map(tuple, got.collect())) == brute_force(rows, 3, 2)
 

@@ -27,28 +27,34 @@ SMOOTHING = 5  # added to each count
 WHOLE = 1_000_000_000  # what shares add up to, nearly
 BLOCK_ENTRIES = 1 << 22  # counts of the sources that one task compares with others
 
-# What stands between terms: all ASCII characters but letters.
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Terms are runs of ASCII letters and of all characters beyond ASCII; only A to Z are lower-cased.
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_MARK = "\0"  # between language and term; no term holds it
+_BETWEEN = "".join(chr(i) for i in range(128) if not chr(i).isalpha())
+_MARK = ":"  # between language and term; neither a term nor the hexadecimal language holds it
 
 
 def _with_terms(docs: DataFrame) -> DataFrame:
-    """``lang, source, terms``, nulls counting as empty strings."""
+    """``lang, source, terms``, nulls counting as empty strings; each term follows its language.
+
+    All that stands between terms becomes blanks, and each blank is followed by the language.
+    """
     text, lang, source = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("text", "lang", "source"))
-    found = F.array_remove(F.split(F.translate(text, _UPPER, _LOWER), BETWEEN_TERMS), "")
-    return docs.select(lang.alias("lang"), source.alias("source"), found.alias("found")).select(
-        "lang", "source", F.transform("found", lambda t: F.concat(F.col("lang"), F.lit(_MARK), t)).alias("terms"))
+    blanked = F.translate(F.concat(F.lit(" "), text), _UPPER + _BETWEEN, _LOWER + " " * len(_BETWEEN))
+    mark = F.concat(F.hex("lang"), F.lit(_MARK))
+    return docs.select(lang.alias("lang"), source.alias("source"), blanked.alias("blanked")).select(
+        "lang", "source", F.array_remove(F.split(F.replace("blanked", F.lit(" "), F.concat(F.lit(" "), mark)), " "), mark).alias("terms")
+    ).withColumn("terms", F.array_remove("terms", ""))
 
 
 def fit_terms(terms: DataFrame, min_documents: int = MIN_DOCUMENTS) -> CountVectorizerModel:
     """Model of all terms in at least so many documents of their language.
 
-    Some rows with an empty term join in, as a model without any term can't be fitted.
+    Only the number of documents decides, so each one shows a term once.  Some rows with an empty
+    term join in, as a model without any term can't be fitted.
     """
     empty = terms.sparkSession.range(min_documents).select(F.array(F.lit("")).alias("terms"))
     counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(min_documents), vocabSize=ALL_TERMS)
-    return counter.fit(terms.select("terms").union(empty))
+    return counter.fit(terms.select(F.array_distinct("terms").alias("terms")).union(empty))
 
 
 def _share(count: Column, total: Column, n_terms: Column) -> Column:
@@ -123,11 +129,9 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     spark = docs.sparkSession
     terms = _with_terms(docs)
     model = fit_terms(terms, min_documents)
-    word = F.col("word")
     names = spark.createDataFrame(list(enumerate(model.vocabulary)), "term_id int, word string").where("word <> ''")
-    vocabulary = materialize(names.select("term_id", F.substring_index(word, _MARK, -1).alias("item"),
-                                          F.left(word, F.length(word) - F.length(F.substring_index(word, _MARK, -1)) - 1).alias("lang")),
-                             "kept-terms")
+    vocabulary = materialize(names.select("term_id", F.substring_index("word", _MARK, -1).alias("item"),
+                                          F.unhex(F.substring_index("word", _MARK, 1)).cast("string").alias("lang")), "kept-terms")
     sparse = F.unwrap_udt("counts")
     counts = materialize(
         model.transform(terms).select("lang", "source", F.explode_outer(F.arrays_zip(
