@@ -36,14 +36,14 @@ _MARK = ":"  # between language and term; neither a term nor the hexadecimal lan
 def _with_terms(docs: DataFrame) -> DataFrame:
     """``lang, source, terms``, nulls counting as empty strings; each term follows its language.
 
-    All that stands between terms becomes blanks, and each blank is followed by the language.
+    All that stands between terms becomes blanks, and the language follows each of them.
     """
     text, lang, source = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("text", "lang", "source"))
-    blanked = F.translate(F.concat(F.lit(" "), text), _UPPER + _BETWEEN, _LOWER + " " * len(_BETWEEN))
+    blanked = F.translate(text, _UPPER + _BETWEEN, _LOWER + " " * len(_BETWEEN))
     mark = F.concat(F.hex("lang"), F.lit(_MARK))
     return docs.select(lang.alias("lang"), source.alias("source"), blanked.alias("blanked")).select(
-        "lang", "source", F.array_remove(F.split(F.replace("blanked", F.lit(" "), F.concat(F.lit(" "), mark)), " "), mark).alias("terms")
-    ).withColumn("terms", F.array_remove("terms", ""))
+        "lang", "source", F.array_remove(F.split(F.concat(
+            mark, F.replace("blanked", F.lit(" "), F.concat(F.lit(" "), mark))), " "), mark).alias("terms"))
 
 
 def fit_terms(terms: DataFrame, min_documents: int = MIN_DOCUMENTS) -> CountVectorizerModel:
@@ -145,10 +145,11 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
               .withColumn("lang_total", F.sum("total").over(Window.partitionBy("lang")))
               .withColumn("rest", _share(zero, F.col("total"), F.col("n_terms"))))
     groups = materialize(groups, "source-totals")
-    shares = (counts.where("term_id is not null").withColumn("lang_n", F.sum("n").over(Window.partitionBy("term_id")))
-              .join(groups, ["lang", "source"])
-              .select("lang", "source", "term_id", _share(F.col("n"), F.col("total"), F.col("n_terms")).alias("share"),
-                      _share(F.col("lang_n"), F.col("lang_total"), F.col("n_terms")).alias("lang_share")))
+    shares = materialize(
+        counts.where("term_id is not null").withColumn("lang_n", F.sum("n").over(Window.partitionBy("term_id")))
+        .join(groups, ["lang", "source"])
+        .select("lang", "source", "term_id", _share(F.col("n"), F.col("total"), F.col("n_terms")).alias("share"),
+                _share(F.col("lang_n"), F.col("lang_total"), F.col("n_terms")).alias("lang_share")), "source-shares")
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     pairs = _source_pairs(groups, shares, vocabulary.count()).withColumn("rank", F.row_number().over(order))
