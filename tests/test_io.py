@@ -141,3 +141,14 @@ def test_every_non_empty_line_is_one_article_row(spark, scratch):
     rows = read_articles_json(spark, scratch).collect()
     assert sorted((r["title"] or "", r["corrupt_record"] or "") for r in rows) == [
         ("", "   "), ("", '[{"title": "a"}, {"title": "b"}]'), ("c", "")]
+
+
+def test_collections_in_other_formats_are_appended_to(spark, scratch):
+    """The way that connectors take, here with a format that Spark has built in."""
+    rows = lambda *r: spark.createDataFrame(list(r), "_id string, at int, text string")
+    target = f"{scratch}/collection"
+    rows(("a", 5, "kept"), ("b", 1, "old")).write.orc(target)
+    sinks.merge_by_id(spark, rows(("a", 3, "late"), ("b", 2, "new"), ("b", 1, "older"), (None, 9, "no id")), target,
+                      order_cols=["at"], format="orc")
+    got = sorted(map(tuple, spark.read.orc(target).collect()))
+    assert got == [("a", 5, "kept"), ("b", 1, "old"), ("b", 2, "new")]  # a connector replaces the old row of an id
