@@ -4,8 +4,12 @@ Features
     Each word gets eight feature keys: a bias, the lower-cased word, its last
     two and three letters, its first character, its shape (with a marker for the
     sentence start), and the previous and next lower-cased words of the same
-    sentence.  Previous *tags* are not used, so tagging is one relational pass
-    instead of sequential decoding.
+    sentence.  By default previous *tags* are not used, and tagging is one relational pass.
+
+Tag sequences
+    Trained with ``transitions``, the weights also hold a vector for each previous tag.  Training
+    and tagging then look for the best sequence of tags in each sentence (Collins, 2002) instead of
+    the best tag of each word.  :func:`score` tells from the weights which of the two to do.
 
 Weights
     One row per feature key with a dense vector over the model's tags (sorted),
@@ -37,10 +41,13 @@ from pyspark.sql import types as T
 from wortlaut.functions.text import normalize_pattern
 from wortlaut.operators.joins import join_small
 from wortlaut.operators.lemmas import treebank_word_rows
+from wortlaut.operators.tag_sequences import best_tags, decode_sentences
 from wortlaut.session import materialize
 
 # Feature key shared by every word.
 BIAS = "b"
+# Keys of previous tags start with this; the one at a sentence start ends in "<s>".
+PREVIOUS = "pt="
 # Sentences are trained in this many shards, whatever the size of the treebank: more shards
 # train in parallel, but each learns from fewer sentences at a time.
 DEFAULT_SHARDS = 8
@@ -91,9 +98,12 @@ def with_features(df: DataFrame, partition_keys: list[str], order_col: str,
 
 def score(featured: DataFrame, keys: list[str], weights: DataFrame, tags: list[str],
           weight_rows: int | None = None, default_tag: str | None = None,
-          carry: list[str] = ()) -> DataFrame:
+          carry: list[str] = (), sentence_keys: list[str] | None = None, order_col: str | None = None) -> DataFrame:
     """Tag each row of ``featured`` (``keys`` + ``fkeys``); returns ``keys + carry + [tag]``.
 
+    Weights with transitions need ``sentence_keys`` and ``order_col``, which say what words
+    form a sentence and how they follow each other; both are among ``keys`` and ``carry``.
+
     ``carry`` columns (functionally dependent on ``keys``) ride along as extra
     grouping keys, which keeps the aggregation hash-based and the input's
     partitioning, and avoids joining the tags back.  Without bias weights, rows
@@ -101,8 +111,11 @@ def score(featured: DataFrame, keys: list[str], weights: DataFrame, tags: list[s
     """
     # Every token carries the bias feature, which would make it the hottest join
     # key; its single vector is added as a literal instead of being joined.
-    bias_row = weights.where(F.col("fkey") == BIAS).select("vec").first()
-    bias = list(bias_row["vec"]) if bias_row is not None else [0.0] * len(tags)
+    shared = {r["fkey"]: r["vec"] for r in weights.where(
+        (F.col("fkey") == BIAS) | F.col("fkey").startswith(PREVIOUS)).select("fkey", "vec").collect()}
+    bias = shared.pop(BIAS, None)
+    known_bias = bias is not None
+    bias = bias or [0.0] * len(tags)
     exploded = (featured.select(*keys, *carry, F.explode("fkeys").alias("fkey"))
                 .where(F.col("fkey") != BIAS))
     vectors = weights.where(F.col("fkey") != BIAS).select("fkey", "vec")
@@ -111,13 +124,23 @@ def score(featured: DataFrame, keys: list[str], weights: DataFrame, tags: list[s
     sums = [F.coalesce(F.sum(F.col("vec")[i]), F.lit(0.0)).alias(f"s{i}") for i in range(len(tags))]
     agg = joined.groupBy(*keys, *carry).agg(*sums, F.count("vec").alias("known"))
     scores = F.array(*[F.col(f"s{i}") + F.lit(float(bias[i])) for i in range(len(tags))])
+    if shared:
+        if not sentence_keys or not order_col:
+            raise ValueError("weights with tag transitions need sentence_keys and order_col")
+        transitions = np.array([shared.get(key, [0.0] * len(tags)) for key in _previous_keys(tags)])
+        decoded = decode_sentences(agg.select(*keys, *carry, scores.alias("scores")), sentence_keys, order_col, transitions, tags)
+        return decoded.select(*keys, *carry, "tag")
     best = F.array_position(scores, F.array_max(scores)).cast("int")
     tag = F.element_at(F.array(*[F.lit(t) for t in tags]), best)
-    if default_tag is not None and bias_row is None:
+    if default_tag is not None and not known_bias:
         tag = F.when(F.col("known") > 0, tag).otherwise(F.lit(default_tag))
     return agg.select(*keys, *carry, tag.alias("tag"))
 
 
+def _previous_keys(tags: list[str]) -> list[str]:
+    return [PREVIOUS + tag for tag in (*tags, "<s>")]
+
+
 def seen_word(form: Column, extra_letters: str = "") -> Column:
     """The word the tagger sees: the normalized form (as articles are tagged on normalized
     tokens), or the form itself when normalization leaves nothing (punctuation)."""
@@ -176,9 +199,42 @@ def _online_pass_for(n_tags: int):
     return online_pass
 
 
+def _sentence_pass_for(tags: list[str]):
+    """Build the per-shard training function for tag sequences."""
+    previous_keys = np.array(_previous_keys(tags), dtype=object)
+
+    def sentence_pass(tokens: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
+        """One online pass over a shard's sentences; returns weight changes per feature."""
+        tokens = tokens.sort_values(["sent_id", "tok_i"], kind="mergesort")
+        codes, uniques = pd.factorize(np.concatenate([*tokens["fkeys"], previous_keys]), use_na_sentinel=False)
+        features = codes[:-len(previous_keys)].reshape(len(tokens), -1)
+        previous = codes[-len(previous_keys):]
+        matrix = np.zeros((len(uniques), len(tags)))
+        rows = pd.Index(uniques).get_indexer(weights["fkey"].to_numpy())
+        if len(rows):
+            matrix[rows] = np.stack(weights["vec"].to_numpy())
+        start = matrix.copy()
+        gold = tokens["gold"].to_numpy()
+        ends = np.flatnonzero(np.append(tokens["sent_id"].to_numpy()[1:] != tokens["sent_id"].to_numpy()[:-1], True)) + 1
+        for begin, end in zip(np.append(0, ends[:-1]), ends):
+            words, right = features[begin:end], gold[begin:end]
+            guess = best_tags(matrix[words].sum(1), np.array([end - begin]), matrix[previous])
+            if (guess != right).any():
+                for path, step in ((right, 1.0), (guess, -1.0)):
+                    np.add.at(matrix, (words, path[:, None]), step)
+                    np.add.at(matrix, (previous[np.append(len(tags), path[:-1])], path), step)
+        delta = matrix - start
+        changed = np.flatnonzero(np.any(delta != 0, axis=1) & ~pd.isna(uniques))
+        return pd.DataFrame({"fkey": pd.Series(uniques[changed], dtype=object),
+                             "delta": pd.Series(list(delta[changed]), dtype=object)})
+
+    return sentence_pass
+
+
 def train_pos_weights(treebank: DataFrame, epochs: int = 5, shards: int = DEFAULT_SHARDS,
-                      checkpoint: bool = True, extra_letters: str = "") -> tuple[DataFrame, list[str]]:
-    """Learn averaged perceptron weights from a CoNLL-U table.
+                      checkpoint: bool = True, extra_letters: str = "",
+                      transitions: bool = False) -> tuple[DataFrame, list[str]]:
+    """Learn averaged perceptron weights from a CoNLL-U table, with ``transitions`` for tag sequences.
 
     Returns ``(weights, tags)`` where ``weights`` has ``fkey, vec`` and ``tags``
     is the sorted tag list that indexes every vector.
@@ -196,6 +252,9 @@ def train_pos_weights(treebank: DataFrame, epochs: int = 5, shards: int = DEFAUL
     train = materialize(train, "tagger-train") if checkpoint else train.cache()
     shard_features = train.select(F.col("shard").alias("w_shard"),
                                   F.explode("fkeys").alias("fkey")).distinct()
+    if transitions:
+        shard_features = shard_features.union(train.select("shard").distinct().select(
+            "shard", F.explode(F.array(*map(F.lit, _previous_keys(tags))))))
 
     spark = treebank.sparkSession
     vec_type = T.ArrayType(T.DoubleType())
@@ -206,7 +265,7 @@ def train_pos_weights(treebank: DataFrame, epochs: int = 5, shards: int = DEFAUL
         T.StructField("tot", vec_type)]))
     delta_schema = T.StructType([T.StructField("fkey", T.StringType()),
                                  T.StructField("delta", vec_type)])
-    run_shard = _online_pass_for(n_tags)
+    run_shard = _sentence_pass_for(tags) if transitions else _online_pass_for(n_tags)
 
     for _ in range(epochs):
         shard_weights = shard_features.join(state.select("fkey", "vec"), "fkey").select(
@@ -247,4 +306,5 @@ def tag_tokens(normalized: DataFrame, token_keys: list[str], partition_keys: lis
     tags = list(tags)
     featured = with_features(normalized, partition_keys, order_col, word_col, sentence_col)
     carry = [c for c in normalized.columns if c not in token_keys]
-    return score(featured, token_keys, weights, tags, weight_rows, default_tag, carry)
+    sentence_keys = [*partition_keys, sentence_col] if sentence_col else partition_keys
+    return score(featured, token_keys, weights, tags, weight_rows, default_tag, carry, sentence_keys, order_col)
