@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from wortlaut.llm import language, quality, toxicity
+from wortlaut.llm.words import one_text_per_id
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double, toxic string"
 
@@ -87,3 +88,11 @@ def test_empty_tables(spark, small_docs):
         assert toxicity.score(docs, toxicity.fit(nothing, no_labels)).count() == rows
         assert quality.score(docs, quality.fit(nothing, no_labels)).where("score = 0.5").count() == rows
         assert language.identify(docs, language.fit(nothing)).where("lang_pred = 'und'").count() == rows
+
+
+def test_repeated_ids_do_not_enlarge_a_sample(spark):
+    docs = spark.range(1_000).selectExpr("7L as doc_id", "concat('text ', id) as text").union(
+        spark.createDataFrame([(8, None), (9, "another text")], "doc_id long, text string"))
+    chosen = spark.createDataFrame([(7, True), (7, False), (8, True), (10, True)], "doc_id long, good boolean")
+    sample = sorted((r.doc_id, r.good, r.text) for r in one_text_per_id(docs, chosen).collect())
+    assert sample == [(7, False, "text 0"), (7, True, "text 0"), (8, True, None)]

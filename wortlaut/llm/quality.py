@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wortlaut.llm.words import column_rows, hashed_sample, map_texts
+from wortlaut.llm.words import column_rows, hashed_sample, map_texts, one_text_per_id
 
 TRAINING_ROWS = 6_000
 PASS_SCORE = 0.3
@@ -70,7 +70,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qualit
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad) of reviewed texts.  Only the
     good ones train the classifier; the share of good ones estimates the prior.  ``docs`` is
-    the unlabelled text to learn from.  Without any good text, every text scores 0.5.
+    the unlabelled text to learn from; of an id's repeated rows one counts.  Without any good text, every text scores 0.5.
     """
     reviewed = (labels.where("quality is not null and doc_id is not null")
                 .groupBy("doc_id").agg(F.min("quality").alias("quality")))
@@ -78,10 +78,10 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qualit
     if not prior:
         return QualityModel(np.zeros(N_FEATURES), 0.0, 0.5)
     good = hashed_sample(reviewed.where("quality = 1").select("doc_id"), "doc_id", rows)
-    web = hashed_sample(docs.where("doc_id is not null").select("doc_id"), "doc_id", rows)
+    web = hashed_sample(docs.where("doc_id is not null").select("doc_id").distinct(), "doc_id", rows)
     chosen = good.select("doc_id", F.lit(True).alias("good")).union(
         web.select("doc_id", F.lit(False).alias("good")))
-    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = (one_text_per_id(docs, chosen)
               .select("text", "good").transform(map_texts, _sampled_features, "good boolean, x binary").collect())
     features = np.array([np.frombuffer(r.x, dtype=np.float32) for r in sample])
     is_good = np.array([r.good for r in sample], dtype=bool)

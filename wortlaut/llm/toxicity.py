@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wortlaut.llm.words import Codebook, column_rows, hashed_sample, map_texts, word_code
+from wortlaut.llm.words import Codebook, column_rows, hashed_sample, map_texts, one_text_per_id, word_code
 from wortlaut.session import materialize
 
 TRAINING_ROWS = 16_000
+MODEL_FEATURES = 4096
+MIN_TEXTS = 4  # that a feature needs
 BEGINNING = 4  # letters
 GRADES = 4  # 0 clean, 1 to 3 toxic
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*#%&$…“”„’-"
@@ -53,21 +55,25 @@ def _feature_sets(batches):
                                           "features": pa.array([codes.view(np.int64)], pa.list_(pa.int64()))})
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> SeverityModel:
-    """Learn from at most ``rows`` labelled texts, chosen by the hash of their id.
+def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, features: int = MODEL_FEATURES,
+        min_texts: int = MIN_TEXTS) -> SeverityModel:
+    """Learn from at most ``rows`` labelled texts, chosen by the hash of their id; of an id's
+    repeated rows one counts.
 
+    The model keeps the ``features`` words and beginnings that tell toxic texts from others best,
+    out of those in at least ``min_texts`` of the sampled texts.
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null rows are left out).  Without a
     labelled text, or with labels of one kind only, every text gets the same severity.
     """
     chosen = hashed_sample(labels.where("toxic is not null and doc_id is not null")
                            .groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id", rows)
-    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    sample = materialize(one_text_per_id(docs, chosen).select("text", "toxic")
                          .transform(map_texts, _feature_sets, "toxic int, features array<long>"), "toxicity-sample")
     total, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if n_toxic in (0, total):
         edge = -6.0 if n_toxic else 6.0
         return SeverityModel(np.empty(0, np.uint64), np.empty(0), edge + np.arange(GRADES - 1))
-    told = _telling_features(sample, total, n_toxic)
+    told = _telling_features(sample, total, n_toxic, features, min_texts)
     codes = np.array([r.feature for r in told], dtype=np.int64)
     order = np.argsort(codes)
     codes, odds = codes[order], np.array([r.odds for r in told])[order]
@@ -83,10 +89,10 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Severi
     return SeverityModel(codes.view(np.uint64), weights, thresholds)
 
 
-def _telling_features(sample: DataFrame, total: int, n_toxic: int, most: int = 4096) -> list:
+def _telling_features(sample: DataFrame, total: int, n_toxic: int, most: int, min_texts: int) -> list:
     """``feature, odds``: what tells toxic texts from others best, by log odds and frequency."""
     counts = (sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
-              .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).where("n >= 4"))
+              .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).where(F.col("n") >= min_texts))
     odds = (F.log((F.col("bad") + 0.5) / (n_toxic + 1))
             - F.log((F.col("n") - F.col("bad") + 0.5) / (total - n_toxic + 1)))
     telling = F.abs("odds") * F.sqrt("n")
@@ -181,7 +187,11 @@ def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def toxic_severity(spark, tables_dir: str) -> DataFrame:
-    """Severity of every document, learned from the labelled ones."""
+    """Severity of every document, learned from the labelled ones.
+
+    The labels say toxic or not.  Grades above 1 come from how many different words speak for
+    toxicity, so they order toxic texts by density of such words, not by a reviewer's judgement.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     return score(docs, fit(docs, labels))

@@ -72,6 +72,17 @@ def map_texts(df: DataFrame, function, schema) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def one_text_per_id(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``chosen`` (distinct ``doc_id`` and others, of bounded size) with each id's text.
+
+    An id can be repeated; of its texts the first in order counts, so no id adds more than one.
+    """
+    chosen = chosen.withColumnRenamed("doc_id", "chosen_id")
+    texts = (docs.select("doc_id", "text").join(F.broadcast(chosen.select("chosen_id").distinct()), F.col("doc_id") == F.col("chosen_id"))
+             .groupBy("chosen_id").agg(F.min("text").alias("text")))
+    return texts.join(F.broadcast(chosen), "chosen_id").withColumnRenamed("chosen_id", "doc_id")
+
+
 def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """At most ``rows`` rows with the smallest key hashes: a random but repeatable choice."""
     return df.orderBy(F.xxhash64(key), key).limit(rows)
