@@ -23,23 +23,30 @@ from wortlaut.session import ROW_KEY, materialize, with_row_key
 TRAINING_FINDINGS = 6_000
 MASK = "[SECRET]"
 
-# The value behind a credential's name, whatever stands before the name (DB_PASSWORD, client_secret),
-# or any string of 16 and more characters with a digit or in a key format, which may lack one.
+# A candidate is the value behind a credential's name, whatever stands before the name (DB_PASSWORD,
+# client_secret): up to the closing quote, or without quotes six characters or fewer with a digit; the
+# password in an address (scheme://user:password@host); or any string of 16 and more characters with a
+# digit or in a key format, which may lack one.
 # Each run of characters is entered at its start only, so the time grows with the text's length.
 _RUN = "[a-z0-9_+/=.-]"
-_NAMED = (_RUN + r"*?(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
-          r"(?=[^\s\"']{6})")
+SECRET_NAMES = ["password", "passwd", "pwd", "secret", "token", "api[_-]?key", "access[_-]?key", "passwort", "kennwort",
+                "wachtwoord", "contraseña", "senha", "mot de passe", "[Пп]ароль", "密码", "パスワード"]
+_NAMED = _RUN + rf"*?(?:{'|'.join(SECRET_NAMES)})[\"']?\s{{0,3}}[:=：]\s{{0,3}}"
+_VALUE = r"""(?:"[^"\r\n]++(?=")|'[^'\r\n]++(?=')|["']?(?=[^\s"']{6}|[^\s"'0-9]*[0-9])[^\s"']++)"""
+_ADDRESS = r"(?<=:)//[^\s/:@\"']*+:"
 _KEY_FORMATS = r"(?-i:A[KS]IA[A-Z]{16}|gh[pousr]_[A-Za-z]{36})"
-CANDIDATE = (rf"(?i)(?<!{_RUN})(?:{_NAMED}[^\s\"']++"
+CANDIDATE = (rf"(?i)(?<!{_RUN})(?:{_NAMED}{_VALUE}|{_ADDRESS}[^\s/@\"']++(?=@)"
              rf"|(?={_RUN}{{16}})(?=[a-z_+/=.-]*+[0-9]|{_RUN}*?{_KEY_FORMATS}){_RUN}++)")
+_BEFORE_VALUE = rf"(?i)^(?:{_NAMED}[\"']?|//[^\s/:@\"']*+:)(?=.)"
 SECRET_WORDS = ["password", "passwd", "pwd", "secret", "token", "apikey", "api", "key", "credential", "auth",
-                "bearer", "private", "login"]
+                "bearer", "private", "login", "passwort", "kennwort", "wachtwoord", "contraseña", "senha", "passe",
+                "пароль", "密码", "パスワード"]
 HARMLESS_WORDS = ["commit", "sha", "md", "checksum", "digest", "hash", "uuid", "id", "revision", "etag",
                   "integrity", "version", "call", "phone", "order", "invoice", "file", "url"]
 PLACEHOLDER = r"(?i)(your|example|changeme|placeholder|dummy|sample|x{4,}|\*{3,}|0{6,}|12345)"
 TEST_PATHS = r"(?i)(^|[/_.-])(tests?|examples?|fixtures?|docs?|samples?|mocks?|lock)([/_.-]|$)"
 FEATURES = ["length", "runs", "letter_digit", "digits", "capitals", "symbols", "is_hex", "placeholder",
-            "covered", "test_path", "assigned", "secret_words", "harmless_words"]
+            "covered", "test_path", "assigned", "in_address", "secret_words", "harmless_words"]
 
 
 def candidates(docs: DataFrame, path: str) -> DataFrame:
@@ -52,7 +59,7 @@ def candidates(docs: DataFrame, path: str) -> DataFrame:
                          F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"))
              .where(F.size("found") > 0))
     pairs = F.arrays_zip(F.col("found").alias("match"), F.split("text", CANDIDATE).alias("gap"))
-    name = F.regexp_extract("match", "(?i)^" + _NAMED, 0)
+    name = F.regexp_extract("match", _BEFORE_VALUE, 0)
     return (found.select("doc_id", "path", F.posexplode(pairs).alias("nth", "pair"))
             .where("pair.match is not null")
             .select("doc_id", "path", "nth", F.col("pair.match").alias("match"), F.col("pair.gap").alias("gap"))
@@ -75,7 +82,7 @@ def describe(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     for kind, letter in (("[a-z]+", "a"), ("[A-Z]+", "A"), ("[0-9]+", "0"), ("[^a-zA-Z0-9]+", "-")):
         runs = F.regexp_replace(runs, kind, letter)
     count = lambda text, pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
-    near = F.split(F.lower(F.right("before", F.lit(40))), "[^a-z]+")
+    near = F.split(F.lower(F.right("before", F.lit(40))), r"[^\p{L}]+")
     told = lambda words: F.size(F.array_intersect(near, F.array(*map(F.lit, words)))).cast("double")
     length = F.greatest(F.length(value), F.lit(1))
 
@@ -92,7 +99,8 @@ def describe(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
                 "placeholder": value.rlike(PLACEHOLDER).cast("double"),
                 "covered": F.coalesce("covered_chars", F.lit(0)) / length,
                 "test_path": F.coalesce(F.col("path").rlike(TEST_PATHS), F.lit(False)).cast("double"),
-                "assigned": F.col("before").rlike("[:=]\\s*[\"']?$").cast("double"),
+                "assigned": F.col("before").rlike("[:=：]\\s*[\"']?$").cast("double"),
+                "in_address": F.col("before").rlike(r"//[^\s/:@]*:$").cast("double"),
                 "secret_words": told(SECRET_WORDS), "harmless_words": told(HARMLESS_WORDS)}).drop("covered_chars"))
 
 
@@ -108,6 +116,8 @@ def starter_findings(spark: SparkSession, rows: int = TRAINING_FINDINGS) -> Data
     cut = lambda column, size: F.substring(column, 1, size)
     pick = lambda *words: F.get(F.array(*map(F.lit, words)), F.pmod(F.xxhash64("id"), F.lit(len(words))).cast("int"))
     word = pick("report", "station", "garden", "winter", "people", "market", "letter", "window")
+    other = F.get(F.array(*map(F.lit, ["river", "silver", "morning", "paper"])), F.pmod(F.hash("id"), F.lit(4)))
+    password = pick("password", "pwd", "Passwort", "contraseña", "DB_PASSWORD", "passwd")
     quoted = F.concat(pick("token", "secret", "api_key", "auth_token", "password", "access_key"), pick(' = "', ": ", '="'))
     uuid = F.concat_ws("-", cut(hexes, 8), F.substring(hexes, 9, 4), F.substring(hexes, 13, 4),
                        F.substring(hexes, 17, 4), F.substring(hexes, 21, 12))
@@ -117,6 +127,10 @@ def starter_findings(spark: SparkSession, rows: int = TRAINING_FINDINGS) -> Data
         (F.concat(F.lit("AKIA"), cut(F.upper(letters), 16)), F.concat(word, F.lit(" ")), "src/app", 1),
         (F.concat(F.lit("ghp_"), cut(letters, 36)), F.concat(word, F.lit(" ")), "web", 1),
         (cut(letters, 12), F.concat(pick("password", "pwd"), F.lit(' = "')), "config", 1),
+        (F.concat(cut(F.lower(letters), 2), F.pmod("id", F.lit(90))), F.concat(password, pick("=", ": ")), "config", 1),
+        (F.concat(F.initcap(cut(letters, 9)), F.pmod("id", F.lit(90))), F.concat(password, pick(": ", ' = "')), "web", 1),
+        (F.concat_ws(" ", word, pick("on", "my", "old"), other), F.concat(password, pick(' = "', ': "')), "web", 1),
+        (F.concat(cut(letters, 8), F.pmod("id", F.lit(90))), F.concat(pick("postgres", "https", "amqp"), F.lit("://"), word, F.lit(":")), "web", 1),
         (cut(hexes, 40), F.concat(pick("commit", "revision", "sha1"), F.lit(" ")), "src/app", 0),
         (hexes, pick("sha256:", "checksum: ", "integrity "), "web", 0), (uuid, pick("id: ", "uuid ", "request "), "web", 0),
         (F.lpad(F.abs(F.xxhash64("id")).cast("string"), 16, "4").substr(1, 16), F.concat(word, F.lit(" ")), "web", 0),
@@ -155,13 +169,16 @@ def scan(docs: DataFrame, model: PipelineModel, dictionary: DataFrame, path: str
 def mask(docs: DataFrame, secrets: DataFrame, key: str = "doc_id") -> DataFrame:
     """``docs`` with every found secret replaced by a mark; all rows and columns stay.
 
+    A value is masked wherever it stands in its text, but not inside a longer word.
     ``key`` names the column of ``docs`` that the ``doc_id`` of ``secrets`` refers to.
     """
     longest_first = F.sort_array(F.collect_set(F.struct(F.length("value").alias("size"), "value")), asc=False)
     values = materialize(secrets.groupBy(F.col("doc_id").alias("secret_doc")).agg(
         longest_first["value"].alias("secret_values")), "secret-values")
     joined = join_small(docs, values, docs[key] == values["secret_doc"], "left", values.count())
-    clean = F.aggregate("secret_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
+    alone = lambda value: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")),
+                                   F.lit(r"\E(?![\p{L}\p{N}])"))
+    clean = F.aggregate("secret_values", F.col("text"), lambda text, value: F.regexp_replace(text, alone(value), F.lit(MASK)))
     return joined.withColumn("text", F.coalesce(clean, "text")).select(*docs.columns)
 
 
