@@ -135,6 +135,23 @@ def test_snapshots_keep_the_current_rows(spark, scratch, monkeypatch):
     assert got == {"a": 6} | {f"k{i}": i for i in range(7)}
 
 
+def test_replaced_batches_of_the_same_run_are_removed(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_AFTER", 3)
+    target = os.path.join(scratch, "bounded")
+    merge = lambda i, **kw: sinks.merge_by_id(spark, spark.createDataFrame([("a", i), (f"k{i}", i)], "_id string, v int"), target, **kw)
+    merge(0)  # an earlier run, whose folder stays
+    written, begun = [], None
+    for i in range(1, 9):
+        merge(i, written=written)
+        if i == 5:  # reads from the second snapshot on, and ends after the third
+            begun = sinks.read_collection(spark, target)
+    assert set(os.listdir(target)) == {"batch-1", "snapshot-6", "batch-7", "batch-8", "batch-9", "snapshot-9"}
+    assert sorted(written) == ["batch-7", "batch-8", "batch-9", "snapshot-6", "snapshot-9"]
+    rows = lambda df: {r["_id"]: r["v"] for r in df.collect()}
+    assert rows(begun) == {"a": 5} | {f"k{i}": i for i in range(6)}
+    assert rows(sinks.read_collection(spark, target)) == {"a": 8} | {f"k{i}": i for i in range(9)}
+
+
 def test_every_non_empty_line_is_one_article_row(spark, scratch):
     # made-up lines: blank, an array of two objects, an empty line, a good one
     _write_lines(scratch, "crawl/n1/2020-01-01/01.jsonl", ["   ", '[{"title": "a"}, {"title": "b"}]', "", '{"title": "c"}'])
