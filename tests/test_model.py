@@ -1,5 +1,6 @@
 """The annotation model: fitting, saving, loading and held-out accuracy."""
 
+import json
 import os
 
 import pytest
@@ -10,7 +11,9 @@ from tests.conftest import tables
 from wortlaut import jobs
 from wortlaut.pipeline import AnnotationModel, AnnotationPipeline
 from wortlaut.plans.treebank import gold_treebank, tagger_holdout_accuracy, train_with_gold_articles
+from wortlaut.schemas import STORE_ARTICLE
 from wortlaut.sources import sinks
+from wortlaut.streaming import feed
 from wortlaut.tables import read_table
 
 # A made-up labelled treebank of four short sentences.
@@ -160,3 +163,54 @@ def test_training_with_gold_articles_scores_unseen_halves(spark, treebank):
     assert all(r["accuracy"] > 1 / 3 for r in got.values())
     none = train_with_gold_articles(treebank, gold.limit(0), epochs=1).collect()
     assert [tuple(r) for r in none] == [("treebank", 0, None, None), ("treebank_and_gold", 0, None, None)]
+
+
+# What the jobs below must save for the made-up article "Der Hund / bellt / Die Katze schläft.".
+SHARES = {("DET", 2 / 6), ("NOUN", 2 / 6), ("VERB", 2 / 6)}
+LEMMAS = ["der", "Hund", "bellen", "der", "Katze", "schlafen"]
+
+
+def _saved(rows):
+    return {r["_id"]: ({(s["tag"], s["percentage"]) for s in r["pos_percentage"]}, [e["result"] for e in r["lemma"]]) for r in rows}
+
+
+def _crawled(oid, at, *texts):
+    title, intro, text = texts
+    return json.dumps({"_id": {"$oid": oid}, "crawl_time": {"$date": {"$numberLong": str(at)}}, "title": title, "intro": intro,
+                       "text": text, "long_url": "https://site.example/" + oid, "news_site": "site"})
+
+
+def _write_lines(path, *lines):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.writelines(line + "\n" for line in lines)
+
+
+def test_file_job_saves_annotated_articles(spark, treebank, scratch):
+    source, destination = f"{scratch}/crawl", f"{scratch}/saved"
+    _write_lines(f"{source}/site/01.jsonl", _crawled("a", 1575834314719, "Der Hund", "bellt", "Die Katze schläft."),
+                 '{"_id": cut off', _crawled("b", 1575834314719, None, "bellt", "Die Katze"))
+    for _ in range(2):  # the second run replaces the first one's files
+        saved = jobs.annotate_article_files(spark, source, destination, treebank, epochs=3)
+        assert _saved(saved.collect()) == {"a": (SHARES, LEMMAS)}
+
+
+def test_store_job_replaces_documents_by_id(spark, treebank, scratch):
+    source, target = f"{scratch}/store", f"{scratch}/saved"
+    _write_lines(f"{scratch}/lines/1.json", _crawled("a", 1575834314719, "Der Hund", "bellt", "Die Katze schläft."),
+                 _crawled("b", 1575834314719, "Ein Hund", None, "fehlt"))
+    spark.read.schema(STORE_ARTICLE).json(f"{scratch}/lines").write.parquet(source)
+    for _ in range(2):
+        jobs.annotate_store_articles(spark, source, target, treebank, epochs=3)
+        assert _saved(sinks.read_collection(spark, target).collect()) == {"a": (SHARES, LEMMAS)}
+
+
+def test_streaming_job_keeps_the_latest_crawl_over_a_restart(spark, treebank, articles, scratch):
+    source, target, checkpoint = (f"{scratch}/{name}" for name in ("landing", "saved", "checkpoint"))
+    model = AnnotationPipeline(treebank, epochs=3).fit(articles)
+    _write_lines(f"{source}/site/01.jsonl", _crawled("a", 2000, "Der Hund", "bellt", "Die Katze schläft."), _crawled("b", 2000, "Ein", "Hund", ""))
+    feed.annotate_feed(spark, source, target, checkpoint, model).awaitTermination()
+    _write_lines(f"{source}/site/02.jsonl", _crawled("a", 1000, "Die", "Katze", "bellt"), _crawled("b", 3000, "Die", "Katze", ""))
+    feed.annotate_feed(spark, source, target, checkpoint, model).awaitTermination()
+    assert _saved(sinks.read_collection(spark, target).collect()) == {
+        "a": (SHARES, LEMMAS), "b": ({("DET", 0.5), ("NOUN", 0.5)}, ["der", "Katze"])}
