@@ -1,6 +1,8 @@
 """Reports on small made-up tables, with results worked out by hand."""
 
+from wortlaut.operators import ordering
 from wortlaut.plans import alignment, corpus, predictions, revisions, scoring, store, terms
+from wortlaut.session import materialize
 
 ARTICLE = ("_id struct<`$oid`:string>, crawl_time struct<`$date`:struct<`$numberLong`:string>>, long_url string, "
            "news_site string, title string, intro string, text string")
@@ -52,6 +54,17 @@ def test_span_problems(spark):
     assert got == {("bad", "out_of_text", 1), ("bad", "not_ascending", 1), ("bad", "layer_mismatch", 1), ("none", "null_layer", 1)}
 
 
+def test_rows_are_numbered_by_their_full_content(spark, monkeypatch, capsys):
+    # texts that only differ at their end; dealing rows to tasks must not sample whole texts or layers
+    texts = [("x" * 500 + end) for end in "dbca"]
+    stored = spark.createDataFrame([(None, None, None, t, [(0, 900 + i, "X")], []) for i, t in enumerate(texts)], SAVED)
+    monkeypatch.setattr(ordering, "materialize", lambda df, name: (df.explain(), materialize(df, name))[1])
+    found = scoring.span_integrity_check(stored.repartition(3), stored.limit(0)).where("issue = 'out_of_text'")
+    assert [r.row_no for r in found.orderBy("row_no").collect()] == [0, 1, 2, 3]
+    dealt = capsys.readouterr().out.split("rangepartitioning(")[1].split("\n")[0]
+    assert "pos#" not in dealt and "lemma#" not in dealt
+
+
 def test_saved_model_builds_all_six_layers(spark, sf001):
     from wortlaut.pipeline import AnnotationModel, AnnotationPipeline
     from wortlaut.tables import read_table

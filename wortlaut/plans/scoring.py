@@ -12,6 +12,8 @@ from wortlaut.tables import read_table
 
 # Tags whose pooled recall the per-article recall report shows by default.
 DEFAULT_RECALL_TAGS = ("DET", "NOUN", "PRON")
+# Characters of a text by which stored rows are dealt to tasks before they are sorted.
+RANGE_CHARACTERS = 64
 
 
 def gold_coverage_report(gold: DataFrame, tagged: DataFrame, news: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def span_integrity_check(tagged: DataFrame, gold: DataFrame) -> DataFrame:
             .withColumn("source", F.lit("tagged"))
             .unionByName(gold.select(*cols[:2], F.col("crawl_time").cast("long").alias("crawl_time"),
                                      *cols[3:]).withColumn("source", F.lit("gold"))))
-    numbered = sorted_row_index(rows, "source", cols)
+    numbered = sorted_row_index(rows, "source", cols, range_cols=[*cols[:3], F.substring("text", 1, RANGE_CHARACTERS)])
     text_len = F.length("text")
     out_of_text = F.size(F.filter("pos", lambda e: (e["begin"] < 0) | (e["end"] < e["begin"])
                                   | (e["end"] >= text_len)))
