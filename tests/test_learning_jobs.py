@@ -1,14 +1,16 @@
 """Jobs that learn from articles and treebank: abbreviations, inflection, search, topics."""
 
 import math
+import weakref
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.oracle import compare
-from wortlaut.operators import inflection, segment
+from wortlaut.operators import inflection, segment, tagger
 from wortlaut.pipeline import AnnotationPipeline
 from wortlaut.plans import abbreviations, search, topics
 from wortlaut.plans import inflection as inflection_plan
@@ -89,3 +91,20 @@ def test_saved_topics_equal_those_before_saving(spark, scratch):
     assert all(after["a0", t] == after["a5", t] for t in range(3))
     lemmas = topics.heaviest_lemmas(model, spark).collect()
     assert {r.lemma for r in lemmas} == {"Hund", "Katze", "Anna", "Auto", "Rad"} and {r.topic for r in lemmas} == {0, 1, 2}
+
+
+def test_training_holds_one_batch_of_a_shard_at_a_time():
+    alive, most = [], []
+
+    def batch(i: int) -> pa.RecordBatch:
+        made = pa.RecordBatch.from_pydict({
+            "part": [1], "gold": [[i % 2]], "fkeys": [["b", f"w={i % 2}"]], "fkey": pa.array([None], pa.string()),
+            "vec": pa.array([None], pa.list_(pa.float64()))})
+        alive.append(weakref.ref(made))
+        most.append(sum(ref() is not None for ref in alive))
+        return made
+
+    changes = list(tagger._shard_pass_for(["NOUN", "VERB"], False)(batch(i) for i in range(6)))
+    assert max(most) <= 2
+    # the first verb is a mistake, then the next noun; from there on all words are right
+    assert {r["fkey"]: r["delta"] for part in changes for r in part.to_pylist()} == {"w=0": [1.0, -1.0], "w=1": [-1.0, 1.0]}
