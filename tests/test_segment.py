@@ -118,3 +118,11 @@ def test_a_common_text_is_spread_over_salts(spark):
     assert docs.count() == segment.TEXT_SALTS
     joined = segment.with_doc_key(copies).drop("text").join(docs, segment.DOC_KEY)
     assert joined.count() == 2000
+
+
+def test_long_texts_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(segment, "TASK_CHARACTERS", 100)
+    texts = spark.range(500).select(F.col("id").cast("string").alias("_id"), F.format_string("Artikel %d ist da.", "id").alias("text"))
+    docs = segment.distinct_documents(texts)
+    assert docs.rdd.getNumPartitions() >= 500 * len("Artikel 1 ist da.") // 100
+    assert docs.count() == 500
