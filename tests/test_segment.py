@@ -126,3 +126,12 @@ def test_long_texts_are_dealt_to_more_tasks(spark, monkeypatch):
     docs = segment.distinct_documents(texts)
     assert docs.rdd.getNumPartitions() >= 500 * len("Artikel 1 ist da.") // 100
     assert docs.count() == 500
+
+
+def test_edges_are_cut_into_single_tokens(spark):
+    texts = spark.createDataFrame([("„(Ja)“, ... sagte er.  ?! Nein“»",)], "text string")
+    pieces = segment.pieces(segment.distinct_documents(texts)).cache()
+    tokens = [r["token"] for r in segment.tokens(pieces).orderBy("token_idx").collect()]
+    assert tokens == ["„", "(", "Ja", ")", "“", ",", ".", ".", ".", "sagte", "er. ", "?", "!", "Nein", "“", "»"]
+    assert [r[0] for r in pieces.orderBy("piece_idx").select("tokens_before").collect()] == [0, 6, 9, 10, 11, 13]
+    assert [r[0] for r in pieces.orderBy("piece_idx").select("sentence_idx").collect()] == [0, 0, 1, 1, 2, 3]
