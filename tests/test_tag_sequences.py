@@ -3,7 +3,9 @@
 import itertools
 
 import numpy as np
+import pytest
 
+from wortlaut.operators import joins, tagger
 from wortlaut.pipeline import AnnotationModel, AnnotationPipeline
 from wortlaut.operators.tag_sequences import best_tags
 from wortlaut.plans.treebank import compare_tag_decoding
@@ -45,3 +47,19 @@ def test_saved_model_keeps_tagging_sequences(spark, scratch):
     tagged = AnnotationModel.read_from(spark, f"{scratch}/model").annotate(articles, ["pos"])
     found = {r["_id"]: [entry["result"] for entry in r["pos"]] for r in tagged.collect()}
     assert found == {"x": ["VERB", "NOUN", "VERB", "NOUN", "VERB", "VERB", "NOUN", "VERB"], "y": [], "z": []}
+
+
+@pytest.mark.parametrize("most_bytes", [joins.BROADCAST_BYTES, 400, 0])
+def test_words_are_scored_one_row_each(spark, monkeypatch, most_bytes):
+    """Made-up weights; with less room, some or all of their kinds are joined by a shuffle."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", most_bytes)
+    monkeypatch.setattr(tagger, "BROADCAST_BYTES", most_bytes)
+    vectors = {"w=hund": [0.0, 3.0], "s2=er": [1.0, 0.0], "pw=der": [0.0, 0.5], "nw=</s>": [0.25, 0.0], "sh=Xxx^": [2.0, 0.0]}
+    weights = spark.createDataFrame(list(vectors.items()), "fkey string, vec array<double>")
+    words = spark.createDataFrame([("s", i, w) for i, w in enumerate(["Der", "Hund", "der", "xyz", "q"])] + [("t", 0, "zz"), ("t", 1, "yy"), ("t", 2, "xx")],
+                                  "sent_id string, at int, word string")
+    tagged = tagger.score(tagger.with_features(words, ["sent_id"], "at", "word"), ["sent_id", "at"], weights, ["DET", "NOUN"], default_tag="X")
+    plan = tagged._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Generate" not in plan
+    assert {(r.sent_id, r.at): r.tag for r in tagged.collect()} == {
+        ("s", 0): "DET", ("s", 1): "NOUN", ("s", 2): "DET", ("s", 3): "NOUN", ("s", 4): "DET", ("t", 0): "X", ("t", 1): "X", ("t", 2): "DET"}
