@@ -128,6 +128,12 @@ def test_long_texts_are_dealt_to_more_tasks(spark, monkeypatch):
     assert docs.count() == 500
 
 
+def test_no_task_annotates_more_than_a_few_million_characters(spark):
+    texts = spark.range(25).select(F.col("id").cast("string").alias("_id"),
+                                   F.concat(F.col("id"), F.lit(" "), F.repeat(F.lit("Haus "), 200_000)).alias("text"))
+    assert segment.distinct_documents(texts).rdd.getNumPartitions() >= 12
+
+
 def test_edges_are_cut_into_single_tokens(spark):
     texts = spark.createDataFrame([("„(Ja)“, ... sagte er.  ?! Nein“»",)], "text string")
     pieces = segment.pieces(segment.distinct_documents(texts)).cache()
