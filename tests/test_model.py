@@ -53,6 +53,19 @@ def test_annotation_layers_align(spark, treebank, articles):
     assert out["y"]["pos"] == out["z"]["pos"]
 
 
+def test_articles_are_joined_to_slim_arrays(treebank, articles):
+    """Texts are cut once for sentences and tokens and once for words, and annotations are made after the join."""
+    model = AnnotationPipeline(treebank, epochs=1).fit(articles)
+    pieces, words = model.annotation_parts(model.documents(articles))
+    assert [f.name for f in pieces.schema["text_pieces"].dataType.elementType] == ["piece_idx", "sentence_idx", "begin", "end", "tokens"]
+    assert "map" not in pieces.schema.simpleString() + words.schema.simpleString()
+    row = model.annotate(articles.where("_id = 'x'")).first()
+    assert [(a["begin"], a["end"], a["result"]) for a in row["sentence"]] == [(0, 16, "Der Hund schläft."), (18, 33, "Die Katze bellt.")]
+    assert [(a["begin"], a["result"], a["metadata"]["sentence"]) for a in row["token"]] == [
+        (0, "Der", "0"), (4, "Hund", "0"), (9, "schläft", "0"), (16, ".", "0"),
+        (18, "Die", "1"), (22, "Katze", "1"), (28, "bellt", "1"), (33, ".", "1")]
+
+
 def test_saved_model_gives_same_output(spark, treebank, articles, scratch):
     path = os.path.join(scratch, "model")
     model = AnnotationPipeline(treebank, epochs=2).fit(articles)
