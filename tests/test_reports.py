@@ -23,6 +23,13 @@ def test_vocabulary_growth_counts_months_without_tokens(spark):
     assert got == [("2020-01", 3, 2, 2, 2), ("2020-02", 0, 0, 0, 2), ("2020-03", 2, 2, 1, 3)]
 
 
+def test_vocabulary_growth_cuts_texts_once(spark, capsys):
+    growth = corpus.vocabulary_growth_by_month(spark.createDataFrame([article("a", JANUARY, "x", "Hund und Hund")], ARTICLE))
+    growth.explain()
+    assert "posexplode" not in capsys.readouterr().out  # both counts read stored forms
+    assert [tuple(r) for r in growth.collect()] == [("2020-01", 3, 2, 2, 2)]
+
+
 def test_unknown_forms_by_site(spark):
     news = spark.createDataFrame([article("a", JANUARY, "x", "Hund jagt Katze"), article("b", JANUARY, "y", "Hund")], ARTICLE)
     words = spark.createDataFrame([("1", "Hund"), ("2", "jagt"), ("3-4", "Katze")], "token_id string, form string")
